@@ -14,7 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import col_of, value_counts
+from feedlens.functions.text import col_of
 
 # HashingTF's default width, which the classifier keeps.
 NUM_FEATURES = 262144
@@ -43,10 +43,7 @@ def sparse_entries(features: Column | str) -> Column:
     )
 
 
-def legacy_buckets(tokens: Column | str, num_features: int = NUM_FEATURES) -> Column:
-    """Per-row (bucket, tf) pairs under the older term hash."""
-    buckets = F.transform(col_of(tokens), lambda t: F.pmod(F.hash(t), F.lit(num_features)))
-    return F.transform(
-        value_counts(buckets),
-        lambda e: F.struct(e["value"].cast("int").alias("bucket"), e["count"].cast("double").alias("tf")),
-    )
+
+def legacy_bucket(token: Column | str, num_features: int = NUM_FEATURES) -> Column:
+    """A token's bucket under the older term hash."""
+    return F.pmod(F.hash(col_of(token)), F.lit(num_features)).cast("int")

@@ -90,24 +90,3 @@ def word_occurrences(text: Column | str, word: str) -> Column:
     # Lower-casing never creates or removes a space, so lower-case the text once.
     return count_containing(F.split(F.lower(t), " ", -1), needle)
 
-
-def value_counts(values: Column) -> Column:
-    """Per-row counts of an array's distinct values, as array<struct<value, count>>.
-
-    Sorts the array and measures each run, so the work stays inside the row
-    (no shuffle). Values come out in ascending order; null gives null.
-    """
-    s = F.array_sort(values)
-    n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & ((i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, i - 1))),
-    )
-    runs = F.transform(
-        starts,
-        lambda st, k: F.struct(
-            F.try_element_at(s, st).alias("value"),
-            (F.coalesce(F.try_element_at(starts, k + 2), n + 1) - st).cast("long").alias("count"),
-        ),
-    )
-    return F.when(values.isNull(), F.lit(None)).otherwise(runs)

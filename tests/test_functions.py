@@ -102,12 +102,6 @@ def test_hash_buckets(spark):
     feats = hashing.with_term_features(df, "v")
     got = [r[0][0]["bucket"] for r in feats.orderBy("i").select(hashing.sparse_entries("features")).collect()]
     assert got == current
-    got_legacy = [r[0][0]["bucket"] for r in df.orderBy("i").select(hashing.legacy_buckets("v")).collect()]
+    got_legacy = [r[0] for r in df.orderBy("i").select(hashing.legacy_bucket(F.col("v")[0])).collect()]
     assert got_legacy == legacy
 
-
-def test_value_counts(spark):
-    df = spark.createDataFrame([(0, ["b", "a", "b"]), (1, []), (2, None), (3, ["x"])], "i int, v array<string>")
-    got = column_values(df, text.value_counts(F.col("v")))
-    assert [[tuple(e) for e in r] if r is not None else None for r in got] == [
-        [("a", 1), ("b", 2)], [], None, [("x", 1)]]
