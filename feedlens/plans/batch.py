@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.envelope import encode_messages, encode_posts, encode_users
 from feedlens.operators import bus as bus_ops
 from feedlens.operators import corpus as corpus_ops
+from feedlens.operators import publish as publish_ops
 from feedlens.operators import search as search_ops
 from feedlens.operators.sentiment import (
     FORMAT_VERSION,
@@ -23,6 +25,7 @@ from feedlens.operators.sentiment import (
 from feedlens.plans.workspace import run_dir, work_root, write_table
 from feedlens.sources.csv_lines import parse_csv_records
 from feedlens.sources.tables import read_bus, read_table, read_word_list, table_path
+from feedlens.sources.transport import FolderTransport
 
 # The word the feed searches for when none is given.
 DEFAULT_WORD = "the"
@@ -83,6 +86,18 @@ def decode_message_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bus_ops.decode_messages(read_bus(spark, tables_dir))
 
 
+def encode_user_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encode_users(read_table(spark, tables_dir, "members", spread_out=True))
+
+
+def encode_post_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encode_posts(read_table(spark, tables_dir, "posts", spread_out=True))
+
+
+def encode_message_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encode_messages(read_table(spark, tables_dir, "direct_messages", spread_out=True))
+
+
 def encode_wire_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bus_ops.wire_json(read_bus(spark, tables_dir))
 
@@ -307,3 +322,41 @@ def sentiment_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("predicted_label") == 0, True)).alias("negative"),
         F.avg(p_pos).alias("mean_positive_probability"),
     )
+
+
+# Publishing.
+
+def _feed_inputs(spark: SparkSession, tables_dir: str):
+    return (read_table(spark, tables_dir, "members"), read_table(spark, tables_dir, "posts"),
+            read_table(spark, tables_dir, "direct_messages"))
+
+
+def publish_feed_records(spark: SparkSession, tables_dir: str, bus: str | None = None) -> DataFrame:
+    """Publish members, posts and direct messages to the topic-partitioned bus; return what was appended.
+
+    Rows with a null payload are quarantined next to the bus instead of published.
+    """
+    members, posts, messages = _feed_inputs(spark, tables_dir)
+    out = run_dir(spark, "publish_feed_records")
+    bus = bus or f"{out}/bus"
+    publish_ops.unpublishable(members, posts, messages).write.mode("overwrite").parquet(f"{out}/quarantine")
+    publish_ops.publish(publish_ops.feed_envelopes(members, posts, messages), bus)
+    schema = "id BIGINT, data BINARY, attributes MAP<STRING,STRING>, topic STRING"
+    try:
+        appended = spark.read.schema(schema).parquet(bus)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        appended = spark.createDataFrame([], schema)
+    return appended.select("id", "topic", "data", "attributes")
+
+
+def publish_batched_report(spark: SparkSession, tables_dir: str, transport=None) -> DataFrame:
+    """Send every envelope through a transport in bounded per-topic requests; report what was sent.
+
+    Without a transport, requests are written as JSON files under the run's folder.
+    """
+    members, posts, messages = _feed_inputs(spark, tables_dir)
+    transport = transport or FolderTransport(run_dir(spark, "publish_batched_report") + "/requests")
+    report = publish_ops.publish_batched(publish_ops.feed_envelopes(members, posts, messages), transport)
+    return write_table(report, run_dir(spark, "publish_batched_report") + "/report")
