@@ -127,35 +127,39 @@ def late_delivery_report(bus: DataFrame, late_after: float = 60.0) -> DataFrame:
     )
 
 
-def _distinct_messages(bus: DataFrame, topic: str, *cols) -> DataFrame:
-    """One row per message_id of a topic; deliveries of a message agree on every other column."""
-    return bus.where(F.col("topic") == topic).select("message_id", *cols).dropDuplicates(["message_id"])
-
-
 def author_post_activity(bus: DataFrame) -> DataFrame:
-    """Distinct posts and their characters per author and UTC publish day."""
-    posts = _distinct_messages(
-        bus, POST,
+    """Distinct posts and their characters per author and UTC publish day.
+
+    Messages are first reduced to one row per (author, day, message_id), so
+    redeliveries and repeated rows count once; that step is keyed by message id
+    and therefore spreads evenly even when one author writes a large share of
+    all posts. The second aggregate is combined map-side.
+    """
+    posts = bus.where(F.col("topic") == POST).select(
         F.col("attributes").getItem("user").alias("author"),
         utc_date("publish_time").alias("day"),
+        "message_id",
         F.coalesce(F.length(decode_utf8("data")), F.lit(0)).alias("chars"),
     )
-    return posts.groupBy("author", "day").agg(
+    distinct = posts.groupBy("author", "day", "message_id").agg(F.max("chars").alias("chars"))
+    return distinct.groupBy("author", "day").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("chars").cast("long").alias("chars"))
 
 
 def direct_message_pairs(bus: DataFrame) -> DataFrame:
     """Distinct direct messages per (sender, recipient) with first and last publish times."""
-    messages = _distinct_messages(
-        bus, MESSAGE,
+    messages = bus.where(F.col("topic") == MESSAGE).select(
         F.col("attributes").getItem("fromUser").alias("from_user"),
         F.col("attributes").getItem("toUser").alias("to_user"),
+        "message_id",
         "publish_time",
     )
-    return messages.groupBy("from_user", "to_user").agg(
+    distinct = messages.groupBy("from_user", "to_user", "message_id").agg(
+        F.min("publish_time").alias("first_time"), F.max("publish_time").alias("last_time"))
+    return distinct.groupBy("from_user", "to_user").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.min("publish_time").alias("first_time"),
-        F.max("publish_time").alias("last_time"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
     )
 
 
