@@ -106,9 +106,15 @@ def validate_envelopes(bus: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def dedupe_deliveries(bus: DataFrame) -> DataFrame:
-    """One row per (topic, message_id): its first delivery, the earliest ``received_at``."""
-    first = F.min_by(F.struct(*[c for c in BUS_COLUMNS if c not in ("topic", "message_id")]), "received_at")
-    return bus.groupBy("topic", "message_id").agg(first.alias("d")).select(
+    """One row per (topic, message_id): its first delivery, the earliest ``received_at``.
+
+    Deliveries of one message agree on every other column; should two
+    deliveries tie on ``received_at``, the remaining columns break the tie, so
+    the choice never depends on partitioning.
+    """
+    rest = [c for c in BUS_COLUMNS if c not in ("topic", "message_id")]
+    order = F.struct("received_at", "data", "ordering_key", "publish_time", F.to_json("attributes"))
+    return bus.groupBy("topic", "message_id").agg(F.min_by(F.struct(*rest), order).alias("d")).select(
         *[F.col(c) if c in ("topic", "message_id") else F.col(f"d.{c}").alias(c) for c in BUS_COLUMNS]
     )
 

@@ -55,7 +55,7 @@ def send_partition(batches: Iterator, transport, max_messages: int = MAX_MESSAGE
     ``attributes``. Messages are buffered per topic and a request goes out
     when adding the next message would pass either bound, so every request
     holds one topic and at least one message. Yields one pandas DataFrame of
-    ``topic, messages, payload_bytes, requests``.
+    ``topic, messages, payload_bytes, requests``, or nothing for an empty partition.
     """
     import pandas as pd
 
@@ -83,6 +83,8 @@ def send_partition(batches: Iterator, transport, max_messages: int = MAX_MESSAGE
             buf.bytes += len(payload)
     for topic, buf in buffers.items():
         flush(topic, buf)
+    if not buffers:
+        return
     yield pd.DataFrame(
         {
             "topic": list(buffers),

@@ -213,8 +213,8 @@ def member_records(stream: DataFrame) -> DataFrame:
 
 
 def latest_per_name(records: DataFrame) -> DataFrame:
-    """One record per name: the latest publish_time, ties to the larger message_id."""
-    newest = F.max_by(F.struct("age", "publish_time", "message_id"), F.struct("publish_time", "message_id"))
+    """One record per name: the latest publish_time, ties to the larger message_id (then the larger age)."""
+    newest = F.max_by(F.struct("age", "publish_time", "message_id"), F.struct("publish_time", "message_id", "age"))
     return records.groupBy("name").agg(newest.alias("r")).select("name", "r.age", "r.publish_time", "r.message_id")
 
 
