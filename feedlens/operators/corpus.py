@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import cleaning
@@ -72,22 +72,58 @@ def tokenize_texts(corpus: DataFrame) -> DataFrame:
     return corpus.select("tweet_id", whitespace_tokens("text").alias("tokens"))
 
 
-def remove_stopwords(corpus: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    return corpus.select("tweet_id", cleaning.remove_words(whitespace_tokens("text"), stop_words).alias("tokens"))
+StopWords = Sequence[str] | DataFrame
 
 
-def clean_corpus(corpus: DataFrame, stop_words: Sequence[str], word_safe: bool = False) -> DataFrame:
+def drop_words_by_join(df: DataFrame, tokens_col: str, words: DataFrame) -> DataFrame:
+    """Remove tokens found in a large word table, keeping order and repeats.
+
+    Used when the word list is too large to inline into the plan: tokens are
+    exploded with their positions, anti-joined with the words (a shuffle join,
+    nothing broadcast), and each row's survivors are put back in order. A row's
+    group holds only that row's tokens.
+    """
+    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    kept = (
+        keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "_token"))
+        .join(words.select(F.col(words.columns[0]).alias("_token")).distinct(), "_token", "left_anti")
+        .groupBy("_row")
+        .agg(F.array_sort(F.collect_list(F.struct("_pos", "_token"))).alias("_kept"))
+    )
+    survivors = F.coalesce(F.transform("_kept", lambda p: p["_token"]), F.array().cast("array<string>"))
+    return (
+        keyed.join(kept, "_row", "left")
+        .withColumn(tokens_col, F.when(F.col(tokens_col).isNotNull(), survivors))
+        .drop("_row", "_kept")
+    )
+
+
+def without_stop_words(df: DataFrame, tokens: Column, stop_words: StopWords, out: str = "tokens") -> DataFrame:
+    """Add ``out``: ``tokens`` without stop words, inlined for a word list or joined for a word table."""
+    if isinstance(stop_words, DataFrame):
+        return drop_words_by_join(df.withColumn(out, tokens), out, stop_words)
+    return df.withColumn(out, cleaning.remove_words(tokens, stop_words))
+
+
+def remove_stopwords(corpus: DataFrame, stop_words: StopWords) -> DataFrame:
+    return without_stop_words(corpus.select("tweet_id", "text"), whitespace_tokens("text"), stop_words).select(
+        "tweet_id", "tokens")
+
+
+def _cleaned(df: DataFrame, stop_words: StopWords, word_safe: bool = False) -> DataFrame:
+    letters = cleaning.alpha_tokens(cleaning.split_nonword(cleaning.cleaned_text("text", word_safe)))
+    return without_stop_words(df, letters, stop_words).withColumn("clean_text", cleaning.join_tokens("tokens"))
+
+
+def clean_corpus(corpus: DataFrame, stop_words: StopWords, word_safe: bool = False) -> DataFrame:
     """Every tweet cleaned into letter-only, stop-word-free tokens and their joined text."""
-    return corpus.select(
-        "tweet_id", "label", cleaning.clean_tokens("text", stop_words, word_safe).alias("tokens")
-    ).withColumn("clean_text", cleaning.join_tokens("tokens"))
+    return _cleaned(corpus.select("tweet_id", "label", "text"), stop_words, word_safe).select(
+        "tweet_id", "label", "tokens", "clean_text")
 
 
-def clean_posts(posts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def clean_posts(posts: DataFrame, stop_words: StopWords) -> DataFrame:
     """Every post's text run through the tweet cleaner."""
-    return posts.select(
-        "post_id", cleaning.clean_tokens("text", stop_words).alias("tokens")
-    ).withColumn("clean_text", cleaning.join_tokens("tokens"))
+    return _cleaned(posts.select("post_id", "text"), stop_words).select("post_id", "tokens", "clean_text")
 
 
 def token_frequencies(corpus: DataFrame) -> DataFrame:
@@ -110,16 +146,16 @@ def token_frequencies(corpus: DataFrame) -> DataFrame:
     )
 
 
-def top_terms_per_class(corpus: DataFrame, stop_words: Sequence[str], k: int = 20, spread: int = 64) -> DataFrame:
+def top_terms_per_class(corpus: DataFrame, stop_words: StopWords, k: int = 20, spread: int = 64) -> DataFrame:
     """The ``k`` most frequent cleaned tokens of each label, ties by token in code-point order.
 
     Counts are combined per (label, token); the top ``k`` is then taken in two
     steps, first inside ``spread`` hash slices of each label and then over the
     at most ``spread * k`` survivors, so no task ever ranks a whole vocabulary.
     """
+    cleaned = clean_corpus(valid_training_rows(corpus), stop_words)
     counts = (
-        valid_training_rows(corpus)
-        .select("label", F.explode(cleaning.clean_tokens("text", stop_words)).alias("token"))
+        cleaned.select("label", F.explode("tokens").alias("token"))
         .groupBy("label", "token")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )

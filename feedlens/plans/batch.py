@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.envelope import encode_messages, encode_posts, encode_users
+from feedlens.functions.timecols import utc_date
 from feedlens.operators import bus as bus_ops
 from feedlens.operators import corpus as corpus_ops
 from feedlens.operators import publish as publish_ops
@@ -35,8 +36,11 @@ def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "labeled_tweets", spread_out=True)
 
 
-def _stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
-    return read_word_list(spark, read_table(spark, tables_dir, "stop_words"))
+def _stop_words(spark: SparkSession, tables_dir: str):
+    """The stop words as a list when small enough to inline, else as their table."""
+    table = read_table(spark, tables_dir, "stop_words")
+    words = read_word_list(spark, table)
+    return table.select("word").where(F.col("word").isNotNull()) if words is None else words
 
 
 # Search over the stored feed.
@@ -244,6 +248,8 @@ def train_and_report(spark: SparkSession, tables_dir: str, clean: bool = False,
     """
     corpus = _corpus(spark, tables_dir)
     stop_words = _stop_words(spark, tables_dir) if clean else []
+    if isinstance(stop_words, DataFrame):
+        raise ValueError("a model's stop words must be small enough to keep with the model")
     path = path or model_path(spark, tables_dir, "sentiment-clean" if clean else "sentiment")
     SentimentModel.fit(corpus, clean=clean, stop_words=stop_words).save(spark, path)
     corpus_ops.training_row_problems(corpus).write.mode("overwrite").parquet(f"{path}-skipped")
@@ -293,34 +299,45 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate_holdout_op(_corpus(spark, tables_dir))
 
 
-def _distinct_feed_texts(spark: SparkSession, tables_dir: str, topics) -> DataFrame:
-    rows = search_ops.feed_rows(read_bus(spark, tables_dir), topics).dropDuplicates(["topic", "message_id"])
-    return rows.where(F.col("text").isNotNull())
+def _scored_feed(spark: SparkSession, tables_dir: str, topics) -> DataFrame:
+    """Every delivery of the given topics with non-null text, scored by the saved model.
+
+    Scoring is a per-row projection, so it runs before any shuffle; the jobs
+    below then drop redeliveries on small columns (ids and labels) instead of
+    shuffling the texts.
+    """
+    rows = search_ops.feed_rows(read_bus(spark, tables_dir), topics).where(F.col("text").isNotNull())
+    return saved_model(spark, tables_dir).predict(rows)
+
+
+def _first_delivery(scored: DataFrame, *cols) -> DataFrame:
+    """One row per (topic, message_id): the earliest delivery's ``cols``."""
+    order = F.struct("received_at", "predicted_label")
+    first = F.min_by(F.struct(*cols), order).alias("f")
+    return scored.groupBy("topic", "message_id").agg(first).select("topic", "message_id", "f.*")
 
 
 def sentiment_by_topic_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted labels of every published post and message, counted per topic and UTC day."""
-    from feedlens.functions.timecols import utc_date
-
-    rows = _distinct_feed_texts(spark, tables_dir, search_ops.FEED_TOPICS).select(
-        "topic", utc_date("publish_time").alias("day"), "text")
-    scored = saved_model(spark, tables_dir).predict(rows)
-    return scored.groupBy("topic", "day", "predicted_label").agg(F.count(F.lit(1)).alias("messages"))
+    scored = _scored_feed(spark, tables_dir, search_ops.FEED_TOPICS).withColumn("day", utc_date("publish_time"))
+    messages = _first_delivery(scored, "day", "predicted_label")
+    return messages.groupBy("topic", "day", "predicted_label").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def sentiment_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each author's posts with their predicted sentiment summarised."""
     model = saved_model(spark, tables_dir)
-    rows = _distinct_feed_texts(spark, tables_dir, ["post"]).select(
-        F.col("attributes").getItem("user").alias("author"), "text")
-    scored = model.predict(rows)
     positive = model.labels.index(4) if 4 in model.labels else None
     p_pos = F.col("probability")[positive] if positive is not None else F.lit(None).cast("double")
-    return scored.groupBy("author").agg(
+    scored = _scored_feed(spark, tables_dir, ["post"]).select(
+        "topic", "message_id", "received_at", "predicted_label",
+        F.col("attributes").getItem("user").alias("author"), p_pos.alias("p_pos"))
+    posts = _first_delivery(scored, "author", "predicted_label", "p_pos")
+    return posts.groupBy("author").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(F.col("predicted_label") == 4, True)).alias("positive"),
         F.count(F.when(F.col("predicted_label") == 0, True)).alias("negative"),
-        F.avg(p_pos).alias("mean_positive_probability"),
+        F.avg("p_pos").alias("mean_positive_probability"),
     )
 
 

@@ -65,14 +65,16 @@ def stream_folder(spark: SparkSession, folder: str, schema: str,
     return reader.parquet(folder)
 
 
-def read_word_list(spark: SparkSession, df: DataFrame, column: str = "word", limit: int = 100_000) -> list[str]:
-    """Collect a small word list (stop words) to the driver, after checking its size.
+def read_word_list(spark: SparkSession, df: DataFrame, column: str = "word",
+                   limit: int = 100_000) -> list[str] | None:
+    """Collect a small word list (stop words) to the driver, or None when it is too large.
 
-    The list becomes a literal set inside the plan, so it must stay small; a
-    list over ``limit`` distinct words is refused rather than shipped to every task.
+    A collected list becomes a literal set inside the plan, so it must stay
+    small; a list over ``limit`` distinct words is not collected and callers
+    remove its words with a join instead.
     """
     words = df.where(df[column].isNotNull()).select(column).distinct()
     head = words.limit(limit + 1).collect()
     if len(head) > limit:
-        raise ValueError(f"word list has more than {limit} distinct entries")
+        return None
     return sorted(r[0] for r in head)
