@@ -168,32 +168,43 @@ def topic_minute_report(spark: SparkSession, partials: str) -> DataFrame:
 
 # Deduplicating and upserting.
 
-def dedupe_stream(stream: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+def dedupe_stream(stream: DataFrame, folder: str, checkpoint: str, max_pruned_dates: int = 10_000) -> StreamingQuery:
     """Pass each published message on once: its earliest delivery, never re-emitted later.
 
     Each micro-batch keeps the earliest delivery per (topic, message_id) and
     drops keys already emitted by earlier batches. Emitted rows are stored by
     publish date, and every delivery of a message shares its publish time, so
-    the check only reads the dates the batch touches.
+    the check reads only the date partitions the batch touches (listed up
+    front, since dynamic partition pruning does not apply to anti-joins).
     """
     spark = stream.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        firsts = dedupe_deliveries(batch).withColumn("publish_date", utc_date("publish_time"))
+        firsts = dedupe_deliveries(batch).withColumn("publish_date", utc_date("publish_time")).persist()
         try:
-            seen = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-            firsts = firsts.join(
-                seen.select("publish_date", "topic", "message_id"), ["publish_date", "topic", "message_id"], "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        (
-            firsts.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("publish_date", "batch_id")
-            .parquet(folder)
-        )
+            dates = [r[0] for r in firsts.select("publish_date").distinct().limit(max_pruned_dates + 1).collect()]
+            try:
+                seen = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+                    raise
+                seen = None
+            fresh = firsts
+            if seen is not None:
+                if len(dates) <= max_pruned_dates:
+                    seen = seen.where(F.col("publish_date").isin(dates))
+                fresh = firsts.join(
+                    seen.select("publish_date", "topic", "message_id"),
+                    ["publish_date", "topic", "message_id"], "left_anti")
+            (
+                fresh.withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("publish_date", "batch_id")
+                .parquet(folder)
+            )
+        finally:
+            firsts.unpersist()
 
     return run_until_caught_up(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
 

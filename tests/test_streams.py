@@ -89,3 +89,53 @@ def test_minute_counts_and_typed_feed(spark, tables):
     assert rows(streams.stream_topic_minute_counts(spark, tables)) == rows(want)
     feed = streams.stream_land_typed_feed(spark, tables)
     assert feed.count() == bus.where(F.col("topic").isin("post", "message")).count()
+
+
+@pytest.fixture(scope="module")
+def landed_in_slices(spark, data_root, tmp_path_factory):
+    """The small bus landed as three files in arrival order, so streams run several micro-batches."""
+    import time
+
+    from pyspark.sql import Window
+
+    folder = str(tmp_path_factory.mktemp("bus-slices") / "bus")
+    bus = spark.read.parquet(os.path.join(data_root, "sf0.001", "bus_messages.parquet"))
+    sliced = bus.withColumn("slice", F.ntile(3).over(Window.orderBy("received_at", "message_id")))
+    for i in range(1, 4):
+        sliced.where(F.col("slice") == i).drop("slice").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    return bus, sliced, folder
+
+
+def test_streams_over_several_batches(spark, landed_in_slices, tmp_path):
+    from feedlens.operators.bus import dedupe_deliveries
+    from feedlens.sources.tables import BUS_SCHEMA, stream_folder
+    from feedlens.streaming import jobs
+    from feedlens.functions.text import decode_utf8, word_occurrences
+
+    bus, sliced, folder = landed_in_slices
+    out = str(tmp_path)
+
+    def stream():
+        return stream_folder(spark, folder, BUS_SCHEMA, max_files_per_trigger=1)
+
+    jobs.dedupe_stream(stream(), f"{out}/dedupe", f"{out}/dedupe-ck")
+    assert spark.read.parquet(f"{out}/dedupe").select("batch_id").distinct().count() == 3
+    assert rows(jobs.deduped_table(spark, f"{out}/dedupe")) == rows(dedupe_deliveries(bus))
+
+    jobs.batch_search_counts(stream(), "the", ["post", "message"], f"{out}/batches", f"{out}/batches-ck")
+    per_batch = sorted((r.batch_id, r.occurrences) for r in spark.read.parquet(f"{out}/batches").collect())
+    occ = word_occurrences(decode_utf8("data"), "the")
+    per_slice = sorted((r.slice - 1, r.n) for r in sliced.where(F.col("topic").isin("post", "message"))
+                       .groupBy("slice").agg(F.sum(occ).alias("n")).collect())
+    assert per_batch == per_slice
+
+    jobs.search_intervals(stream(), "the", ["post", "message"], f"{out}/partials", f"{out}/partials-ck")
+    jobs.search_intervals(stream(), "the", ["post", "message"], f"{out}/partials", f"{out}/partials-ck")
+    totals = jobs.interval_report(spark, f"{out}/partials", ["post", "message"]).groupBy("topic").agg(
+        F.sum("occurrences").alias("n"))
+    want = bus.where(F.col("topic").isin("post", "message")).groupBy("topic").agg(F.sum(occ).alias("n"))
+    assert rows(totals) == rows(want)
+
+    jobs.upsert_members(stream(), f"{out}/directory", f"{out}/directory-ck")
+    assert rows(jobs.member_directory(spark, f"{out}/directory")) == rows(jobs.latest_per_name(jobs.member_records(bus)))
