@@ -229,24 +229,49 @@ def latest_per_name(records: DataFrame) -> DataFrame:
     return records.groupBy("name").agg(newest.alias("r")).select("name", "r.age", "r.publish_time", "r.message_id")
 
 
-def upsert_members(stream: DataFrame, directory: str, checkpoint: str) -> StreamingQuery:
+def upsert_members(stream: DataFrame, directory: str, checkpoint: str, buckets: int = 64) -> StreamingQuery:
     """Merge published user records into a directory keyed by name; the latest record wins.
 
-    Each micro-batch lands only its own winner per name (a retried batch
-    replaces its folder); reading the directory keeps the overall winner, so a
-    late record older than the current one never replaces it and a
-    redelivery changes nothing.
+    The directory holds one row per name, stored in ``buckets`` hash buckets
+    of the name. Each micro-batch takes its own winner per name, reads only
+    the buckets it touches, merges, and overwrites just those buckets. The
+    merged rows are checkpointed first, cutting their lineage to the files
+    being replaced. The merge keeps the overall latest record, so a late
+    record older than the current one never replaces it, a redelivery changes
+    nothing, and a retried batch leaves the directory as it was.
     """
+    spark = stream.sparkSession
+    bucket = F.pmod(F.xxhash64("name"), F.lit(buckets)).cast("int")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(latest_per_name(batch), directory, batch_id)
+        winners = latest_per_name(batch).persist()
+        try:
+            touched = [r[0] for r in winners.select(bucket).distinct().collect()]
+            if not touched:
+                return
+            try:
+                current = spark.read.parquet(directory).where(F.col("bucket").isin(touched)).drop("bucket")
+                merged = latest_per_name(current.unionByName(winners))
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err):
+                    raise
+                merged = winners
+            merged = merged.withColumn("bucket", bucket).checkpoint()
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket")
+                .parquet(directory)
+            )
+        finally:
+            winners.unpersist()
 
     return run_until_caught_up(
         member_records(stream).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
 
 
 def member_directory(spark: SparkSession, directory: str) -> DataFrame:
-    return latest_per_name(spark.read.parquet(directory).drop("batch_id"))
+    return spark.read.parquet(directory).select("name", "age", "publish_time", "message_id")
 
 
 # Scoring.
