@@ -106,17 +106,3 @@ def join_tokens(tokens: Column | str, sep: str = "") -> Column:
     """Joined cleaned text; the default separator is none, fusing the tokens."""
     return F.array_join(col_of(tokens), sep)
 
-
-__all__ = [
-    "alpha_tokens",
-    "clean_tokens",
-    "cleaned_text",
-    "join_tokens",
-    "normalize",
-    "remove_words",
-    "split_nonword",
-    "strip_hashtags",
-    "strip_mentions",
-    "strip_retweets",
-    "strip_urls",
-]

@@ -89,7 +89,12 @@ def search_daily_trend(bus: DataFrame, word: str, topics: Sequence[str] = FEED_T
     occ = word_occurrences("text", word)
     rows = feed_rows(bus, topics).select("topic", utc_date("publish_time").alias("day"), occ.alias("occ"))
     counts = rows.groupBy("topic", "day").agg(F.sum("occ").alias("occurrences"))
-    bounds = counts.agg(F.min("day"), F.max("day")).first()
+    # The span needs only publish times, so this pass never reads the payloads.
+    bounds = (
+        bus.where(F.col("topic").isin(list(topics)))
+        .agg(F.min(utc_date("publish_time")), F.max(utc_date("publish_time")))
+        .first()
+    )
     if bounds[0] is None:
         return counts.select("topic", "day", F.col("occurrences").cast("long"))
     zeros = calendar(bus.sparkSession, topics, bounds[0], bounds[1]).withColumn("occurrences", F.lit(0).cast("long"))

@@ -136,16 +136,17 @@ class SentimentModel:
 
 
 def training_report(corpus: DataFrame, clean: bool = False, stop_words: Sequence[str] = (),
-                    word_safe: bool = False) -> DataFrame:
+                    word_safe: bool = False, labels: Sequence[int] | None = None) -> DataFrame:
     """The model's parameters as a table: one row per class and per bucket any class uses.
 
     Columns: label, bucket, docs (n_c), tokens (T_c), token_count (t_cj, 0
     allowed), log_prior and log_likelihood. Per-(class, bucket) sums are
     combined map-side; the class-by-bucket grid comes from pivoting the few
-    classes into columns, never from a join against every bucket.
+    classes into columns, never from a join against every bucket. Pass the
+    ``labels`` of a fitted model to skip finding them again.
     """
     rows = valid_training_rows(corpus)
-    labels = class_labels(rows)
+    labels = list(labels) if labels is not None else class_labels(rows)
     tokens = rows.select("label", model_tokens("text", clean, stop_words, word_safe).alias(_TOKENS))
     per_class = tokens.groupBy("label").agg(
         F.count(F.lit(1)).alias("docs"), F.sum(F.size(_TOKENS)).cast("long").alias("tokens"))

@@ -251,9 +251,10 @@ def train_and_report(spark: SparkSession, tables_dir: str, clean: bool = False,
     if isinstance(stop_words, DataFrame):
         raise ValueError("a model's stop words must be small enough to keep with the model")
     path = path or model_path(spark, tables_dir, "sentiment-clean" if clean else "sentiment")
-    SentimentModel.fit(corpus, clean=clean, stop_words=stop_words).save(spark, path)
+    model = SentimentModel.fit(corpus, clean=clean, stop_words=stop_words)
+    model.save(spark, path)
     corpus_ops.training_row_problems(corpus).write.mode("overwrite").parquet(f"{path}-skipped")
-    return training_report(corpus, clean=clean, stop_words=stop_words)
+    return training_report(corpus, clean=clean, stop_words=stop_words, labels=model.labels)
 
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:

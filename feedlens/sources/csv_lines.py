@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from feedlens.functions.envelope import parse_int, parse_unsigned_long
 
 CORPUS_COLUMNS = ["label", "id", "date", "query", "user", "text"]
-CORPUS_SCHEMA = "label INT, id BIGINT, date STRING, query STRING, user STRING, text STRING"
 
 # One field: quoted with doubled inner quotes, or unquoted without commas or quotes.
 FIELD = r'("[^"]*(?:""[^"]*)*"|[^,"]*)'
