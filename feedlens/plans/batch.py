@@ -17,6 +17,7 @@ from feedlens.operators import bus as bus_ops
 from feedlens.operators import corpus as corpus_ops
 from feedlens.operators import publish as publish_ops
 from feedlens.operators import search as search_ops
+from feedlens.operators import trends as trend_ops
 from feedlens.operators.sentiment import (
     FORMAT_VERSION,
     SentimentModel,
@@ -72,6 +73,16 @@ def search_daily_trend(spark: SparkSession, tables_dir: str, word: str = DEFAULT
     return search_ops.search_daily_trend(read_bus(spark, tables_dir), word)
 
 
+def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The most used hashtags per topic and UTC day, each published message counted once."""
+    return trend_ops.trending_hashtags(read_bus(spark, tables_dir), k)
+
+
+def mention_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who mentions whom in published posts and messages, with distinct message counts."""
+    return trend_ops.mention_graph(read_bus(spark, tables_dir))
+
+
 # The bus archive.
 
 def decode_bus_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
