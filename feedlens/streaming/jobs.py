@@ -32,8 +32,16 @@ from feedlens.sources.tables import BUS_COLUMNS
 INTERVAL_SECONDS = 2
 
 
-def run_until_caught_up(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
-    """Process everything available now, in as many micro-batches as needed, then stop."""
+def run_until_caught_up(writer: DataStreamWriter, path: str | None = None,
+                        every: str | None = None) -> StreamingQuery:
+    """Process everything available now, in as many micro-batches as needed, then stop.
+
+    With ``every`` (such as ``"2 seconds"``) the query instead keeps running,
+    one micro-batch per interval, and is returned while it runs.
+    """
+    if every:
+        writer = writer.trigger(processingTime=every)
+        return writer.start(path) if path else writer.start()
     query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -53,18 +61,18 @@ def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def per_batch_partials(stream: DataFrame, keys: Sequence[Column | str], aggs: Sequence[Column],
-                       folder: str, checkpoint: str) -> StreamingQuery:
+                       folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Aggregate each micro-batch on its own and land its partial results under ``batch_id=<n>``."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
         write_batch_folder(batch.groupBy(*keys).agg(*aggs), folder, batch_id)
 
-    return run_until_caught_up(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
+    return run_until_caught_up(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
 
 
 # Landing and subscribing.
 
-def archive_stream(stream: DataFrame, archive: str, checkpoint: str) -> StreamingQuery:
+def archive_stream(stream: DataFrame, archive: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Land every delivery as it comes, partitioned by topic and UTC publish date (no dedupe)."""
     rows = stream.select(*BUS_COLUMNS, utc_date("publish_time").alias("publish_date"))
     writer = (
@@ -72,7 +80,7 @@ def archive_stream(stream: DataFrame, archive: str, checkpoint: str) -> Streamin
         .partitionBy("topic", "publish_date")
         .option("checkpointLocation", checkpoint)
     )
-    return run_until_caught_up(writer, archive)
+    return run_until_caught_up(writer, archive, every)
 
 
 def subscribe(stream: DataFrame, subscriptions: Sequence[tuple[str, str]], folder: str,
@@ -108,15 +116,19 @@ def land_typed_feed(stream: DataFrame, table: str, checkpoint: str) -> Streaming
 # Counting.
 
 def search_intervals(stream: DataFrame, word: str, topics: Sequence[str], partials: str,
-                     checkpoint: str) -> StreamingQuery:
-    """Land per-batch occurrences of ``word`` per topic and 2-second publish interval."""
+                     checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Land per-batch occurrences of ``word`` per topic and 2-second publish interval.
+
+    One streaming query covers all ``topics``; pass ``every="2 seconds"`` to keep
+    it running live and read the report with ``interval_report`` at any time.
+    """
     rows = stream.where(F.col("topic").isin(list(topics))).select(
         "topic",
         floor_to_seconds("publish_time", INTERVAL_SECONDS).alias("interval_start"),
         word_occurrences(decode_utf8("data"), word).alias("occ"),
     )
     return per_batch_partials(rows, ["topic", "interval_start"], [F.sum("occ").alias("occurrences")],
-                              partials, checkpoint)
+                              partials, checkpoint, every)
 
 
 def interval_report(spark: SparkSession, partials: str, topics: Sequence[str]) -> DataFrame:
@@ -142,7 +154,7 @@ def interval_report(spark: SparkSession, partials: str, topics: Sequence[str]) -
 
 
 def batch_search_counts(stream: DataFrame, word: str, topics: Sequence[str], folder: str,
-                        checkpoint: str) -> StreamingQuery:
+                        checkpoint: str, every: str | None = None) -> StreamingQuery:
     """For each micro-batch, the number of tokens containing ``word`` in that batch only."""
     occ = word_occurrences(decode_utf8("data"), word)
     rows = stream.where(F.col("topic").isin(list(topics))).select(occ.alias("occ"))
@@ -152,7 +164,7 @@ def batch_search_counts(stream: DataFrame, word: str, topics: Sequence[str], fol
             F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("occ"), F.lit(0)).cast("long").alias("occurrences"))
         write_batch_folder(counts, folder, batch_id)
 
-    return run_until_caught_up(rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
+    return run_until_caught_up(rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
 
 
 def topic_minute_partials(stream: DataFrame, partials: str, checkpoint: str) -> StreamingQuery:

@@ -139,3 +139,21 @@ def test_streams_over_several_batches(spark, landed_in_slices, tmp_path):
 
     jobs.upsert_members(stream(), f"{out}/directory", f"{out}/directory-ck")
     assert rows(jobs.member_directory(spark, f"{out}/directory")) == rows(jobs.latest_per_name(jobs.member_records(bus)))
+
+
+def test_live_search_runs_until_stopped(spark, data_root, tmp_path):
+    from feedlens.sources.tables import BUS_SCHEMA, stream_table
+    from feedlens.streaming import jobs
+
+    tables = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path)
+    query = jobs.search_intervals(stream_table(spark, tables, "bus_messages", BUS_SCHEMA), "the",
+                                  ["post", "message"], f"{out}/partials", f"{out}/ck", every="2 seconds")
+    try:
+        assert query.isActive
+        query.processAllAvailable()
+        live = jobs.interval_report(spark, f"{out}/partials", ["post", "message"]).agg(F.sum("occurrences")).first()[0]
+    finally:
+        query.stop()
+    stored = {r.topic: r.occurrences for r in batch.search_word_count(spark, tables).collect()}
+    assert live == stored["all"]
