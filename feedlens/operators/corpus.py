@@ -81,7 +81,8 @@ def drop_words_by_join(df: DataFrame, tokens_col: str, words: DataFrame) -> Data
     Used when the word list is too large to inline into the plan: tokens are
     exploded with their positions, anti-joined with the words (a shuffle join,
     nothing broadcast), and each row's survivors are put back in order. A row's
-    group holds only that row's tokens.
+    group holds only that row's tokens. A very common token makes one join
+    partition hot; adaptive execution's skew handling splits it.
     """
     keyed = df.withColumn("_row", F.monotonically_increasing_id())
     kept = (
