@@ -75,11 +75,11 @@ def check_search_word(word: str | None) -> str:
 
 
 def count_containing(tokens: Column, needle: str) -> Column:
-    """Number of tokens whose lower-case form contains ``needle`` (already lower-case).
+    """Number of tokens containing ``needle``; tokens and needle must already be lower-case.
 
     A token counts once however often the word occurs in it; null gives 0.
     """
-    hits = F.size(F.filter(tokens, lambda t: F.lower(t).contains(F.lit(needle))))
+    hits = F.size(F.filter(tokens, lambda t: t.contains(F.lit(needle))))
     return F.when(tokens.isNull(), F.lit(0)).otherwise(hits).cast("long")
 
 
