@@ -97,9 +97,14 @@ def envelope_problems(topic=None, data=None, attrs=None):
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
 
 
+def check_envelopes(bus: DataFrame) -> DataFrame:
+    """Every bus row with ``reasons``: the envelope rules it fails, empty when it passes."""
+    return bus.withColumn("reasons", envelope_problems())
+
+
 def validate_envelopes(bus: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the archive into rows that pass every envelope rule and a quarantine with reasons."""
-    checked = bus.withColumn("reasons", envelope_problems())
+    checked = check_envelopes(bus)
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     quarantined = checked.where(F.size("reasons") > 0).select("message_id", "topic", "received_at", "reasons")
     return valid, quarantined

@@ -24,8 +24,8 @@ from feedlens.operators.sentiment import (
     evaluate_holdout as evaluate_holdout_op,
     training_report,
 )
-from feedlens.plans.workspace import run_dir, work_root, write_table
-from feedlens.sources.csv_lines import parse_csv_records
+from feedlens.plans.workspace import read_checked, run_dir, work_root, write_checked, write_table
+from feedlens.sources.csv_lines import CORPUS_COLUMNS, check_csv_records
 from feedlens.sources.tables import read_bus, read_table, read_word_list, table_path
 from feedlens.sources.transport import FolderTransport
 
@@ -118,11 +118,16 @@ def encode_wire_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_bus_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write passing envelopes to a validated table and failing ones, with reasons, to a quarantine."""
-    valid, quarantined = bus_ops.validate_envelopes(read_bus(spark, tables_dir))
-    out = run_dir(spark, "validate_bus_envelopes")
-    valid.write.mode("overwrite").partitionBy("topic").parquet(f"{out}/validated")
-    return write_table(quarantined, f"{out}/quarantine")
+    """Write passing envelopes to a validated table and failing ones, with reasons, to a quarantine.
+
+    Both come from one pass: ``<run>/checked/status=valid`` (by topic) and
+    ``<run>/checked/status=quarantine``. Returns the quarantine.
+    """
+    checked = bus_ops.check_envelopes(read_bus(spark, tables_dir))
+    path = write_checked(checked, run_dir(spark, "validate_bus_envelopes") + "/checked",
+                         F.size("reasons") == 0, partition_by=["topic"])
+    schema = checked.schema.add("status", "string")
+    return read_checked(spark, path, schema, "quarantine").select("message_id", "topic", "received_at", "reasons")
 
 
 def dedupe_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,10 +243,10 @@ def labeled_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_labeled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse raw CSV records with the explicit six-column schema; write the typed corpus and a quarantine."""
     lines = read_table(spark, tables_dir, "tweet_csv_lines", spread_out=True)
-    typed, quarantined = parse_csv_records(lines)
-    out = run_dir(spark, "ingest_labeled_csv")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return write_table(typed, f"{out}/corpus")
+    checked = check_csv_records(lines)
+    path = write_checked(checked, run_dir(spark, "ingest_labeled_csv") + "/checked", F.size("reasons") == 0)
+    schema = checked.schema.add("status", "string")
+    return read_checked(spark, path, schema, "valid").select("line_no", *CORPUS_COLUMNS)
 
 
 # The sentiment model.

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -32,3 +33,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_checked(df: DataFrame, path: str, passed: Column, partition_by: list[str] | None = None) -> str:
+    """Write checked rows in one pass, split by outcome: ``status=valid`` and ``status=quarantine``.
+
+    Each outcome is its own Parquet folder under ``path``; writing both from one
+    pass reads the input once. Returns ``path``.
+    """
+    status = F.when(passed, F.lit("valid")).otherwise(F.lit("quarantine")).alias("status")
+    df.select("*", status).write.mode("overwrite").partitionBy("status", *(partition_by or [])).parquet(path)
+    return path
+
+
+def read_checked(spark: SparkSession, path: str, schema, status: str) -> DataFrame:
+    """One outcome of ``write_checked``; empty when no row had that outcome."""
+    return spark.read.schema(schema).parquet(path).where(F.col("status") == status).drop("status")

@@ -32,6 +32,15 @@ def unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
+def check_csv_records(lines: DataFrame, line_col: str = "line", key_col: str = "line_no") -> DataFrame:
+    """Every non-empty record parsed: ``key, line, label, id, date, query, user, text, reasons``.
+
+    ``reasons`` is empty for a valid record; fields of an invalid record are
+    whatever could be read and must not be trusted.
+    """
+    return _checked(lines, line_col, key_col)
+
+
 def parse_csv_records(lines: DataFrame, line_col: str = "line", key_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
     """Split raw CSV records into a typed corpus and a quarantine.
 
@@ -41,6 +50,13 @@ def parse_csv_records(lines: DataFrame, line_col: str = "line", key_col: str = "
     the record and a non-empty ``reasons`` array (``field_count``,
     ``bad_label``, ``bad_id``).
     """
+    checked = _checked(lines, line_col, key_col)
+    typed = checked.where(F.size("reasons") == 0).select(key_col, *CORPUS_COLUMNS)
+    quarantined = checked.where(F.size("reasons") > 0).select(key_col, "line", "reasons")
+    return typed, quarantined
+
+
+def _checked(lines: DataFrame, line_col: str, key_col: str) -> DataFrame:
     raw = F.col(line_col)
     record = F.regexp_replace(F.regexp_replace(raw, "^" + BYTE_ORDER_MARK, ""), "\\r\\z", "")
     staged = lines.select(F.col(key_col), raw.alias("line"), record.alias("record")).where(F.col("record") != "")
@@ -71,6 +87,4 @@ def parse_csv_records(lines: DataFrame, line_col: str = "line", key_col: str = "
         fields["text"].alias("text"),
         reasons.alias("reasons"),
     )
-    typed = checked.where(F.size("reasons") == 0).select(key_col, *CORPUS_COLUMNS)
-    quarantined = checked.where(F.size("reasons") > 0).select(key_col, "line", "reasons")
-    return typed, quarantined
+    return checked

@@ -100,3 +100,12 @@ def test_batched_requests_are_bounded_and_single_topic(spark, sf_small, scratch)
         r = report[topic]
         assert r.messages == n and r.requests == requests[topic] and r.payload_bytes == sent[topic]
         assert -(-n // 7) <= r.requests <= n
+
+
+def test_ingest_job_writes_typed_corpus_and_quarantine(spark, sf_small):
+    lines = spark.read.parquet(os.path.join(sf_small, "tweet_csv_lines.parquet"))
+    typed, quarantined = parse_csv_records(lines)
+    got = batch.ingest_labeled_csv(spark, sf_small)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in typed.collect())
+    valid = batch.validate_bus_envelopes(spark, sf_small)
+    assert valid.columns == ["message_id", "topic", "received_at", "reasons"]
