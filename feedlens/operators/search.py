@@ -21,9 +21,10 @@ from feedlens.functions.timecols import utc_date
 FEED_TOPICS = (POST, MESSAGE)
 ALL = "all"
 
-# Above this many search terms the word list is no longer inlined into every
-# row's expression; terms are matched with a join on token substrings instead.
-INLINE_TERM_LIMIT = 1000
+# Up to this many search terms, each row's tokens are filtered once per term.
+# Beyond it, per-row cost would grow with the term list, so distinct tokens are
+# counted first and their substrings joined to the words instead.
+INLINE_TERM_LIMIT = 64
 
 
 def feed_rows(bus: DataFrame, topics: Sequence[str] = FEED_TOPICS) -> DataFrame:
