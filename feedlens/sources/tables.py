@@ -45,10 +45,11 @@ def read_bus(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> D
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a stream of files, picking up files as they land in its folder.
+    """A table read as a stream of files, picking up files as they land next to it.
 
-    The stream watches ``tables_dir`` for files named like the table, so a
-    table kept as a single file and a folder of landed files both work.
+    The stream watches ``tables_dir`` for Parquet files whose names start with
+    the table's name (``bus_messages.parquet``, ``bus_messages-0002.parquet``,
+    ...). For a table kept as its own folder of files, use ``stream_folder``.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
