@@ -50,3 +50,15 @@ def test_random_texts_match_python(spark):
     for i, t in enumerate(texts):
         assert by_id[i][0] == python_clean(t), repr(t)
         assert by_id[i][1] == python_tokens(t), repr(t)
+
+
+def test_random_space_tokens_match_java_split(spark):
+    from tests.brute import java_split
+
+    rng = random.Random(11)
+    pieces = [" ", "  ", "a", "B", "\t", "\n", "é", ".", "the"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(400)] + [None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    got = {r.i: r.t for r in df.select("i", text.space_tokens("v").alias("t")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == (None if t is None else java_split(t, " ")), repr(t)
