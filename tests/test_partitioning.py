@@ -23,6 +23,8 @@ JOBS = {
     "activity": lambda b, c: bus_ops.author_post_activity(b),
     "heavy": lambda b, c: bus_ops.heavy_tokens(b),
     "hashtags": lambda b, c: trends.trending_hashtags(b),
+    "mentions": lambda b, c: trends.mention_graph(b),
+    "pairs": lambda b, c: bus_ops.direct_message_pairs(b),
     "frequencies": lambda b, c: corpus_ops.token_frequencies(c),
     "top_terms": lambda b, c: corpus_ops.top_terms_per_class(c, ["the", "a"], spread=3),
 }
