@@ -211,3 +211,39 @@ def test_dedupe_keeps_earliest_delivery(spark, tables, bus):
     assert len(got) == len(first)
     for r in got:
         assert r.received_at.replace(tzinfo=None) == first[(r.topic, r.message_id)]["received_at"].replace(tzinfo=None)
+
+
+def test_daily_trend_fills_every_day(spark, tables, bus):
+    from datetime import timedelta, timezone
+
+    counts = Counter()
+    days = set()
+    for r in feed(bus):
+        day = r["publish_time"].astimezone(timezone.utc).date()
+        days.add(day)
+        counts[(r["topic"], day)] += occurrences(decode(r["data"]), "the")
+    first, last = min(days), max(days)
+    want = {}
+    d = first
+    while d <= last:
+        for topic in ("post", "message"):
+            want[(topic, d)] = counts[(topic, d)]
+        d += timedelta(days=1)
+    got = {(r.topic, r.day): r.occurrences for r in batch.search_daily_trend(spark, tables).collect()}
+    assert got == want
+
+
+def test_late_delivery_report(spark, tables, bus):
+    from datetime import timezone
+
+    want = {}
+    for r in bus:
+        key = (r["topic"], r["publish_time"].astimezone(timezone.utc).date())
+        delay = (r["received_at"] - r["publish_time"]).total_seconds()
+        n, late, worst = want.get(key, (0, 0, None))
+        want[key] = (n + 1, late + (delay > 60), delay if worst is None else max(worst, delay))
+    got = {(r.topic, r.day): (r.deliveries, r.late, r.max_delay_seconds)
+           for r in batch.late_delivery_report(spark, tables).collect()}
+    assert set(got) == set(want)
+    for k, (n, late, worst) in want.items():
+        assert got[k][:2] == (n, late) and abs(got[k][2] - worst) < 1e-6
