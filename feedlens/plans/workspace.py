@@ -1,9 +1,10 @@
 """Where jobs write their tables, models and checkpoints.
 
 Everything goes under the shared folder the cluster names in
-``spark.checkpoint.dir`` (or the folder set with ``setCheckpointDir``), so
-written results and stream checkpoints survive the loss of any executor. Each
-run takes a fresh sub-folder, so reruns never mix their output.
+``spark.checkpoint.dir`` (or the folder set with ``setCheckpointDir``, or else
+the warehouse), so written results and stream checkpoints survive the loss of
+any executor. Each run takes a fresh sub-folder, so reruns never mix their
+output.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running feedlens jobs")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/") + "/feedlens"
 
 
