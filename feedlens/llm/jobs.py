@@ -101,4 +101,5 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     labels = read_table(spark, tables_dir, "labels").select(
         F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("poor"))
-    return url_reputation.judge_urls(read_table(spark, tables_dir, "pages"), labels, URL_RULES)
+    return url_reputation.judge_urls(read_table(spark, tables_dir, "pages"), labels, URL_RULES,
+                                     run_dir(spark, "judged_urls"))

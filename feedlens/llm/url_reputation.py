@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.plans.workspace import write_table
+
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -50,17 +52,17 @@ def _levels(host: Column) -> dict[str, Column]:
             "host": host}
 
 
-def host_reputation(labelled: DataFrame, z: float = 1.645) -> DataFrame:
+def host_reputation(labelled: DataFrame, path: str, z: float = 1.645) -> DataFrame:
     """Posterior share of poor pages per host of ``labelled`` (``host``, ``poor`` 0 or 1).
 
     Returns host, pages, share and floor, the mean less ``z`` posterior standard
     deviations. How strongly a level pulls towards its parent is estimated from
     how much more its shares vary than chance would make them. Rows with a null
-    host or outcome are ignored.
+    host or outcome are ignored. The counts per host go to ``path``.
     """
     known = labelled.where(F.col("host").isNotNull() & F.col("poor").isNotNull())
     counts = known.groupBy("host").agg(F.count("*").alias("pages"), F.sum("poor").alias("bad"))
-    counts = counts.select("pages", "bad", *(c.alias(k) for k, c in _levels(F.col("host")).items()))
+    counts = write_table(counts.select("pages", "bad", *(c.alias(k) for k, c in _levels(F.col("host")).items())), path)
     # One false and one true page keep every share strictly between 0 and 1.
     parents = counts.agg(((F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.coalesce(F.sum("pages"), F.lit(0)) + 2))
                          .alias("prior"))
@@ -82,13 +84,13 @@ def host_reputation(labelled: DataFrame, z: float = 1.645) -> DataFrame:
     return groups.select("host", "pages", "share", (F.col("share") - z * deviation).alias("floor"))
 
 
-def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule], most_poor: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule], work_path: str, most_poor: float = 0.5) -> DataFrame:
     """Allow or block every row of ``pages`` (``page_id``, ``url``).
 
     ``labels`` (``page_id``, ``poor``) holds the outcomes of some pages. Returns
     page_id, host, path, rule, verdict and the host's reputation (share, floor;
     null for hosts without labelled pages, which are allowed). The longest
-    fitting rule wins over the reputation.
+    fitting rule wins over the reputation. Work tables go to ``work_path``.
 
     A null or malformed url has an empty host and path and is allowed. Repeated
     rows are judged alike; a page labelled more than once counts once, as poor
@@ -97,7 +99,7 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule], most_poor
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     outcomes = labels.groupBy("page_id").agg(F.max("poor").alias("poor"))
     known = parsed.where(F.col("host") != "").dropDuplicates(["page_id", "host"]).join(outcomes, "page_id")
-    judged = parsed.join(host_reputation(known).drop("pages"), "host", "left")
+    judged = parsed.join(host_reputation(known, f"{work_path}/hosts").drop("pages"), "host", "left")
     longest_first = sorted(rules, key=lambda r: (-len(r.text), r.text))
     host, path = F.col("host"), F.col("path")
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("floor") > most_poor, "block").otherwise("allow")
