@@ -40,9 +40,8 @@ class LineRuns:
 
     def add(self, batch: DataFrame) -> None:
         """Add the lines of ``batch`` (``line``, ``doc``) that no run holds, each with its newest document."""
-        known = self.all()
-        new = batch if known is None else batch.join(known.hint("merge"), "line", "left_anti")
-        self.levels[0].append(self._write(new.groupBy("line").agg(F.max("doc").alias("keeper"))))
+        known, own = self.all(), batch.groupBy("line").agg(F.max("doc").alias("keeper"))
+        self.levels[0].append(self._write(own if known is None else own.join(known.hint("merge"), "line", "left_anti")))
         for depth, level in enumerate(self.levels):
             if len(level) < self.runs_per_level:
                 break
@@ -81,7 +80,9 @@ def drop_repeated_lines(docs: DataFrame, path: str, min_chars: int = 40, min_doc
     keys = F.filter(F.transform(lines(text), line_key), lambda k: F.length(k) >= min_chars)
     held = write_table(texts.select(number.alias("doc"), F.explode(F.array_distinct(
         F.transform(keys, lambda k: F.xxhash64(k)))).alias("line")), f"{path}/lines")
-    shared = held.groupBy("line").agg(F.count_distinct("doc").alias("docs")).where(F.col("docs") >= min_docs)
+    counts = held.groupBy("line").agg(F.count_distinct("doc").alias("docs")).where(F.col("docs") >= min_docs)
+    # Written, so that Spark knows its size and can split the rows of a very common line in the join.
+    shared = write_table(counts.select("line"), f"{path}/shared")
     repeated = write_table(held.join(shared, "line", "left_semi"), f"{path}/repeated")
 
     cuts = repeated.agg(F.percentile_approx("doc", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
