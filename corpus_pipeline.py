@@ -31,11 +31,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    found = simhash.near_duplicates(docs, run_dir(spark, "keep_one_near_duplicate"))
-    others = found.where("doc_id <> component_id OR doc_id IS NULL AND component_id IS NOT NULL").select(
-        F.col("doc_id").alias("other")).distinct()
-    kept = docs.join(others, docs.doc_id.eqNullSafe(F.col("other")), "left_anti")
-    return kept.dropDuplicates(["doc_id"])
+    return simhash.keep_one_per_group(docs, run_dir(spark, "keep_one_near_duplicate"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

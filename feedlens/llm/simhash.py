@@ -18,7 +18,7 @@ from math import inf
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
@@ -47,14 +47,13 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (signed 64-bit) for every row of ``docs``."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": prints})
+def fingerprint_column(text: Column, shingle: int) -> Column:
+    """The fingerprint of each text as a signed 64-bit integer."""
+    @F.pandas_udf("long")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, fingerprint long")
+    return run(text)
 
 
 def _unpacked(prints: np.ndarray) -> np.ndarray:
@@ -224,6 +223,19 @@ def find_links(prints: DataFrame, distance: int) -> DataFrame:
     return buckets.mapInPandas(verify, "a long, b long").distinct()
 
 
+def _groups(docs: DataFrame, carry: list[str], path: str, shingle: int, distance: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fingerprinted rows, the root of each fingerprint, and the first row of each root's component."""
+    rows = docs.select(F.struct(*(docs[c] for c in carry)).alias("doc"), F.col("doc_id").alias("number"),
+                       fingerprint_column(F.col("text"), shingle).alias("fingerprint"))
+    prints = write_table(rows.withColumn("place", F.monotonically_increasing_id()), f"{path}/fingerprints")
+    first = F.min(F.struct(F.col("number").isNull().alias("unnamed"), "number", "place")).alias("first")
+    distinct = write_table(prints.groupBy("fingerprint").agg(first), f"{path}/distinct")
+    members = connected_components(find_links(distinct, distance), f"{path}/components")
+    roots = distinct.join(members, distinct.fingerprint == members.node, "left").select(
+        F.col("fingerprint").alias("print"), "first", F.coalesce("root", "fingerprint").alias("root"))
+    return prints, roots, roots.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, path: str, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Fingerprint and component of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -236,11 +248,16 @@ def near_duplicates(docs: DataFrame, path: str, shingle: int = 4, distance: int
     a component; if a component has no other, its id is null. Other columns are
     ignored.
     """
-    prints = write_table(fingerprints(docs, shingle), f"{path}/fingerprints")
-    distinct = write_table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), f"{path}/distinct")
-    members = connected_components(find_links(distinct, distance), f"{path}/components")
-    grouped = distinct.join(members, distinct.fingerprint == members.node, "left").select(
-        F.col("fingerprint").alias("print"), "first", F.coalesce("root", "fingerprint").alias("root"))
-    names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = grouped.join(names, "root").select("print", "component_id")
-    return prints.join(named, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
+    prints, roots, firsts = _groups(docs, ["doc_id"], path, shingle, distance)
+    named = roots.drop("first").join(firsts, "root").select("print", F.col("first.number").alias("component_id"))
+    return prints.join(named, F.col("fingerprint") == F.col("print")).select("doc.doc_id", "fingerprint", "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, path: str, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """The rows of ``docs`` with all columns, one per component of ``near_duplicates``: that with the smallest doc_id.
+
+    Of rows that share this doc_id, one stays. Rows without a doc_id stay only
+    if their component has no other.
+    """
+    prints, _, firsts = _groups(docs, docs.columns, path, shingle, distance)
+    return prints.join(firsts.select("first.place"), "place", "left_semi").select("doc.*")

@@ -55,6 +55,19 @@ def test_odd_documents(odd_docs, no_docs, scratch):
     assert check(no_docs, f"{scratch}/b") == []
 
 
+def test_one_row_of_each_group_stays(odd_docs, no_docs, scratch):
+    rows = odd_docs.collect()
+    prints = [fingerprint(r.text) for r in rows]
+    groups = {}
+    for r, c in zip(rows, components(prints, 4), strict=True):
+        groups.setdefault(c, []).append(r.doc_id)
+    kept = simhash.keep_one_per_group(odd_docs, f"{scratch}/a")
+    assert kept.columns == odd_docs.columns
+    smallest = [min((i for i in ids if i is not None), default=None) for ids in groups.values()]
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(smallest)
+    assert simhash.keep_one_per_group(no_docs, f"{scratch}/b").count() == 0
+
+
 @pytest.mark.parametrize("distance", [1, 4, 7])
 def test_no_link_is_lost(spark, scratch, distance):
     """Families of fingerprints with a few bits flipped, one of them large, among unrelated ones."""
