@@ -91,8 +91,11 @@ def mix_sources(docs: DataFrame, path: str, carry: list[str] | None = None, shar
             .groupBy("of", "edge_band")
             .agg(F.max(F.when(F.col("sum") - F.col("size") / 2 <= F.col("room"), F.col("key"))).alias("edge_key")))
 
-    plan = (targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
-            .select(F.col("source").alias("of"), "source_size", "target", "epochs", "edge_band", "edge_key"))
+    # One row per source, written so that Spark knows its size: small ones are broadcast, and a large
+    # source's documents are not brought into one task.
+    plan = write_table(targets.join(last, F.col("source").eqNullSafe(F.col("of")), "left")
+                       .select(F.col("source").alias("of"), "source_size", "target", "epochs", "edge_band", "edge_key"),
+                       f"{path}/plan")
     drawn = (F.col("band") < F.col("edge_band")) | ((F.col("band") == F.col("edge_band")) & (F.col("key") <= F.col("edge_key")))
     return (stored.join(plan, F.col("source").eqNullSafe(F.col("of")), "left")
             .select("doc", "size", "source_size", "target",

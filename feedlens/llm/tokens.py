@@ -35,22 +35,32 @@ class Encoder:
         if not self.by_word:
             return self._ids([text])[0]
         words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
+        ids = list(map(self.known.get, words))
+        new = [i for i, x in enumerate(ids) if x is None]
         if new:
-            if len(self.known) + len(new) > self.most_words:
+            if len(self.known) > self.most_words:
                 self.known.clear()
-                new = set(words)
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+            self._learn({words[i] for i in new})
+            for i in new:
+                ids[i] = self.known[words[i]]
+        return b"".join(ids)
 
     def _learn(self, words: set[str]) -> None:
         # A letter and a final comma or full stop are always separate tokens, so "word," needs only "word" and ",".
         stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w[-2:-1].isascii() and w[-2:-1].isalpha()}
-        fresh = list({stems.get(w, w) for w in words}.difference(self.known) | {",", "."})
-        self.known.update(zip(fresh, self._ids(fresh), strict=True))
+        fresh = {stems.get(w, w) for w in words}.difference(self.known) | {",", "."}
+        self._learn_joined(list(fresh))
         for word, stem in stems.items():
             self.known[word] = self.known[stem] + self.known[word[-1]]
 
+    def _learn_joined(self, words: list[str]) -> None:
+        """Encode the words as one text, which is faster, and tell their ids apart by where they start in it."""
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(encoded.ids, dtype="<u4").tobytes()
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        cuts = (4 * np.searchsorted([start for start, _ in encoded.offsets], starts)).tolist()
+        self.known.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:], strict=False))
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
