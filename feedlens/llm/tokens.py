@@ -17,11 +17,13 @@ class Encoder:
     text as a whole. ``most_words`` bounds the memory of the look-up table.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks share the cores already
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.folds_case = self._ids(["Az"]) == self._ids(["aZ"]) == self._ids(["az"])
         self.by_word = self._ids([" a  b\n\na "]) == [b"".join(self._ids(["a", "b", "a"]))]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -34,6 +36,10 @@ class Encoder:
             return b""
         if not self.by_word:
             return self._ids([text])[0]
+        if self.folds_case and text.isascii():
+            lowered = text.lower()
+            # Special tokens are found before case is folded, so a text must not gain one.
+            text = text if any(s in lowered for s in self.special) else lowered
         words = text.replace("\n", " ").split(" ")
         ids = list(map(self.known.get, words))
         new = [i for i, x in enumerate(ids) if x is None]
