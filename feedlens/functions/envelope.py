@@ -22,8 +22,8 @@ TOPICS = (POST, MESSAGE, USER)
 # Attribute keys each topic must carry.
 REQUIRED_ATTRIBUTES = {POST: ("user",), MESSAGE: ("fromUser", "toUser"), USER: ("age",)}
 
-INT_TEXT = r"^-?[0-9]+$"
-UNSIGNED_TEXT = r"^[0-9]+$"
+INT_TEXT = r"^-?[0-9]+\z"
+UNSIGNED_TEXT = r"^[0-9]+\z"
 
 
 def attribute_map(**values: Column) -> Column:

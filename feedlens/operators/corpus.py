@@ -79,24 +79,27 @@ def drop_words_by_join(df: DataFrame, tokens_col: str, words: DataFrame) -> Data
     """Remove tokens found in a large word table, keeping order and repeats.
 
     Used when the word list is too large to inline into the plan: tokens are
-    exploded with their positions, anti-joined with the words (a shuffle join,
-    nothing broadcast), and each row's survivors are put back in order. A row's
-    group holds only that row's tokens. A very common token makes one join
-    partition hot; adaptive execution's skew handling splits it.
+    exploded with their positions, joined with the words (nothing is broadcast
+    unless Spark finds it small), and each row's survivors are put back in
+    order. Only a row's first token carries the row's own columns. A row's group
+    holds only that row's tokens.
     """
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    kept = (
-        keyed.select("_row", F.posexplode(tokens_col).alias("_pos", "_token"))
-        .join(words.select(F.col(words.columns[0]).alias("_token")).distinct(), "_token", "left_anti")
+    others = [c for c in df.columns if c != tokens_col]
+    numbered = df.select(F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_own"),
+                         F.col(tokens_col).alias("_tokens"))
+    tokens = numbered.select("_row", "_own", F.col("_tokens").isNull().alias("_none"),
+                             F.posexplode_outer("_tokens").alias("_pos", "_token"))
+    tokens = tokens.withColumn("_own", F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col("_own")))
+    listed = words.select(F.col(words.columns[0]).alias("_word")).distinct()
+    kept = F.when(F.col("_word").isNull() & F.col("_pos").isNotNull(), F.struct("_pos", "_token"))
+    rows = (
+        tokens.join(listed, F.col("_token") == F.col("_word"), "left")
         .groupBy("_row")
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", "_token"))).alias("_kept"))
-    )
-    survivors = F.coalesce(F.transform("_kept", lambda p: p["_token"]), F.array().cast("array<string>"))
-    return (
-        keyed.join(kept, "_row", "left")
-        .withColumn(tokens_col, F.when(F.col(tokens_col).isNotNull(), survivors))
-        .drop("_row", "_kept")
+        .agg(F.first("_own", ignorenulls=True).alias("_own"), F.first("_none").alias("_none"),
+             F.array_sort(F.collect_list(kept)).alias("_kept"))
     )
+    survivors = F.when(~F.col("_none"), F.transform("_kept", lambda p: p["_token"]))
+    return rows.select(*(survivors.alias(c) if c == tokens_col else F.col("_own")[c].alias(c) for c in df.columns))
 
 
 def without_stop_words(df: DataFrame, tokens: Column, stop_words: StopWords, out: str = "tokens") -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.envelope import encode_messages, encode_posts, encode_users
+from feedlens.plans.workspace import run_dir, write_table
+from feedlens.sources import files as files_module
 from feedlens.sources import transport as transport_module
 from feedlens.sources.transport import MAX_BYTES_PER_REQUEST, MAX_MESSAGES_PER_REQUEST, send_partition
 
 # The transport code runs inside tasks; ship it by value so workers need no install.
 cloudpickle.register_pickle_by_value(transport_module)
+cloudpickle.register_pickle_by_value(files_module)
 
 REPORT_SCHEMA = "topic STRING, messages BIGINT, payload_bytes BIGINT, requests BIGINT"
 
@@ -61,6 +64,8 @@ def publish_batched(envelopes: DataFrame, transport, max_messages: int = MAX_MES
     def send(batches):
         return send_partition(batches, transport, max_messages, max_bytes)
 
-    per_task = envelopes.select("topic", "data", "attributes").mapInPandas(send, REPORT_SCHEMA)
+    sent = envelopes.select("topic", "data", "attributes").mapInPandas(send, REPORT_SCHEMA)
+    # Written once, as every evaluation of ``sent`` would send all messages again.
+    per_task = write_table(sent, run_dir(envelopes.sparkSession, "publish_batched"))
     return per_task.groupBy("topic").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("messages", "payload_bytes", "requests")])

@@ -33,9 +33,6 @@ from feedlens.functions.hashing import NUM_FEATURES, hashing_tf, sparse_entries
 from feedlens.functions.text import empty_strings, whitespace_tokens
 from feedlens.operators.corpus import valid_training_rows
 
-# Each class keeps a dense vector of NUM_FEATURES doubles while training, so
-# the number of classes is bounded.
-MAX_CLASSES = 100
 FORMAT_VERSION = 1
 
 _TOKENS, _FEATURES, _LABEL_INDEX = "nb_tokens", "nb_features", "nb_label_index"
@@ -51,10 +48,8 @@ def model_tokens(text: Column | str, clean: bool = False, stop_words: Sequence[s
 
 
 def class_labels(rows: DataFrame) -> list[int]:
-    """The distinct labels of the training rows, ascending, after checking how many there are."""
-    labels = [r[0] for r in rows.select("label").distinct().limit(MAX_CLASSES + 1).collect()]
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
+    """The distinct labels of the training rows, ascending; the model keeps a weight vector for each."""
+    labels = [r[0] for r in rows.select("label").distinct().collect()]
     if not labels:
         raise ValueError("no valid training rows")
     return sorted(labels)

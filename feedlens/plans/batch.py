@@ -8,6 +8,8 @@ it under the session's shared work folder and return the written table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,8 +254,14 @@ def ingest_labeled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The sentiment model.
 
 def model_path(spark: SparkSession, tables_dir: str, name: str = "sentiment") -> str:
-    """Where the model trained on a folder's corpus is kept, one per folder."""
-    key = table_path(tables_dir, "labeled_tweets").replace("/", "_").replace(":", "_").strip("_")
+    """Where the model trained on a folder's corpus is kept, one per folder and state of its files.
+
+    Names, sizes and modification times tell the state, so a changed corpus gets a new model.
+    """
+    corpus = table_path(tables_dir, "labeled_tweets")
+    files = spark.read.format("binaryFile").load(corpus).select("path", "length", "modificationTime")
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    key = hashlib.sha256(f"{corpus} {state[0]} {state[1]}".encode()).hexdigest()
     return f"{work_root(spark)}/models/{name}-v{FORMAT_VERSION}/{key}"
 
 
@@ -264,8 +272,8 @@ def train_and_report(spark: SparkSession, tables_dir: str, clean: bool = False,
     """
     corpus = _corpus(spark, tables_dir)
     stop_words = _stop_words(spark, tables_dir) if clean else []
-    if isinstance(stop_words, DataFrame):
-        raise ValueError("a model's stop words must be small enough to keep with the model")
+    if isinstance(stop_words, DataFrame):  # the model carries its stop words, however many
+        stop_words = [r[0] for r in stop_words.distinct().collect()]
     path = path or model_path(spark, tables_dir, "sentiment-clean" if clean else "sentiment")
     model = SentimentModel.fit(corpus, clean=clean, stop_words=stop_words)
     model.save(spark, path)
@@ -372,16 +380,9 @@ def publish_feed_records(spark: SparkSession, tables_dir: str, bus: str | None =
     """
     members, posts, messages = _feed_inputs(spark, tables_dir)
     out = run_dir(spark, "publish_feed_records")
-    bus = bus or f"{out}/bus"
     publish_ops.unpublishable(members, posts, messages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    publish_ops.publish(publish_ops.feed_envelopes(members, posts, messages), bus)
-    schema = "id BIGINT, data BINARY, attributes MAP<STRING,STRING>, topic STRING"
-    try:
-        appended = spark.read.schema(schema).parquet(bus)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        appended = spark.createDataFrame([], schema)
+    appended = write_table(publish_ops.feed_envelopes(members, posts, messages), f"{out}/appended")
+    publish_ops.publish(appended, bus or f"{out}/bus")
     return appended.select("id", "topic", "data", "attributes")
 
 

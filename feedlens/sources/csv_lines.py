@@ -18,8 +18,9 @@ from feedlens.functions.envelope import parse_int, parse_unsigned_long
 
 CORPUS_COLUMNS = ["label", "id", "date", "query", "user", "text"]
 
-# One field: quoted with doubled inner quotes, or unquoted without commas or quotes.
-FIELD = r'("[^"]*(?:""[^"]*)*"|[^,"]*)'
+# One field: quoted with doubled inner quotes, or unquoted without commas or quotes. Possessive
+# quantifiers keep the match from backtracking, so fields may hold any number of quotes.
+FIELD = r'("(?:[^"]|"")*+"|[^,"]*+)'
 RECORD = "^" + ",".join([FIELD] * len(CORPUS_COLUMNS)) + r"\z"
 BYTE_ORDER_MARK = "\ufeff"
 

@@ -45,16 +45,15 @@ def read_bus(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> D
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a stream of files, picking up files as they land next to it.
+    """A table read as a stream of files, whether it is a single file or a folder of files.
 
-    The stream watches ``tables_dir`` for Parquet files whose names start with
-    the table's name (``bus_messages.parquet``, ``bus_messages-0002.parquet``,
-    ...). For a table kept as its own folder of files, use ``stream_folder``.
+    Files that land in a table's folder later are picked up.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # A stream takes a path with a wildcard as a file or a folder; this one matches the table's own name only.
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: str,

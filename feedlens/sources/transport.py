@@ -1,8 +1,7 @@
 """Sending envelopes to a broker in bounded, single-topic requests, from inside tasks.
 
-This module runs on the executors. It depends on the standard library only
-and is shipped to the workers by value, so executors need no copy of the
-package installed.
+This module runs on the executors. It is shipped to the workers by value, so
+executors need no copy of the package installed.
 
 A transport is any picklable object with ``send(topic, messages)``, where
 ``messages`` is a list of ``{"data": <base64 str>, "attributes": {...}}``
@@ -15,10 +14,11 @@ from __future__ import annotations
 
 import base64
 import json
-import os
 import uuid
 from collections.abc import Iterator
 
+from feedlens.sources.files import open_storage
+
 # Default request bounds, in messages and in payload bytes.
 MAX_MESSAGES_PER_REQUEST = 1000
 MAX_BYTES_PER_REQUEST = 10_000_000
@@ -31,11 +31,11 @@ class FolderTransport:
         self.folder = folder
 
     def send(self, topic: str, messages: list[dict]) -> None:
-        target = os.path.join(self.folder, f"topic={topic}")
-        os.makedirs(target, exist_ok=True)
-        path = os.path.join(target, f"{uuid.uuid4().hex}.json")
-        with open(path, "w", encoding="utf-8") as out:
-            json.dump({"topic": topic, "messages": messages}, out)
+        storage, folder = open_storage(self.folder)
+        target = f"{folder}/topic={topic}"
+        storage.create_dir(target, recursive=True)
+        with storage.open_output_stream(f"{target}/{uuid.uuid4().hex}.json") as out:
+            out.write(json.dumps({"topic": topic, "messages": messages}).encode())
 
 
 class _TopicBuffer:
