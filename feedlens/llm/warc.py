@@ -97,17 +97,19 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     total = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
     bounds = _bounds(pages, max(1, -(-total // shard_bytes)))
     shard = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda b: b <= F.col("page_id"))) if bounds else F.lit(0)
-    records = (pages.withColumn("sha1", F.sha1("payload"))
-               .join(revisits.withColumnRenamed("sha1", "same"),
-                     (F.col("sha1") == F.col("same")) & F.col("page_id").eqNullSafe(F.col("page")), "left")
-               .select(F.greatest(shard, F.lit(0)).alias("shard"), "page_id", "url", "sha1", "payload", "refers_to")
+    # What a revisit refers to travels as a note just before its page, so that payloads are shuffled only once.
+    full = pages.select("page_id", "url", F.sha1("payload").alias("sha1"), "payload", F.lit(None).cast("long").alias("refers_to"),
+                        F.lit(1).alias("is_page"))
+    notes = revisits.select(F.col("page").alias("page_id"), F.lit(None).cast("string").alias("url"), "sha1",
+                            F.lit(None).cast("binary").alias("payload"), "refers_to", F.lit(0).alias("is_page"))
+    records = (full.unionByName(notes).withColumn("shard", F.greatest(shard, F.lit(0)))
                .repartitionById(len(bounds) + 1, F.col("shard"))
-               .sortWithinPartitions("shard", "page_id", "sha1", "url"))
+               .sortWithinPartitions("shard", "page_id", "sha1", "is_page", "url"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage, folder = open_storage(path)
         attempt = uuid.uuid4().hex
-        out, shard, rolled, copy, last = None, None, 0, 0, None
+        out, shard, rolled, copy, last, noted, refers_to = None, None, 0, 0, None, None, None
 
         def finish() -> pd.DataFrame:
             out.close()
@@ -115,7 +117,10 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 
         for batch in batches:
             for row in batch.itertuples(index=False):
-                page_id, refers_to = (None if pd.isna(x) else int(x) for x in (row.page_id, row.refers_to))
+                page_id = None if pd.isna(row.page_id) else int(row.page_id)
+                if not row.is_page:
+                    noted, refers_to = (page_id, row.sha1), int(row.refers_to)
+                    continue
                 if out and (size >= file_bytes or row.shard != shard):
                     yield finish()
                     out, rolled = None, rolled + 1
@@ -126,7 +131,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
                     temporary, n, size, digest = f"temporary/{attempt}-{name}", 0, 0, hashlib.sha256()
                     out = storage.open_output_stream(f"{folder}/{temporary}", compression=None)
                 copy, last = (copy + 1 if last == (page_id, row.sha1) else 0), (page_id, row.sha1)
-                record = make_record(page_id, row.url, bytes(row.payload), refers_to, copy, date)
+                record = make_record(page_id, row.url, bytes(row.payload), refers_to if noted == last else None, copy, date)
                 out.write(record)
                 digest.update(record)
                 n, size = n + 1, size + len(record)
