@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import col_of
 
-ENVELOPE_SCHEMA = "id BIGINT, topic STRING, data BINARY, attributes MAP<STRING,STRING>"
 
 USER, POST, MESSAGE = "user", "post", "message"
 TOPICS = (POST, MESSAGE, USER)

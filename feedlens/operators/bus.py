@@ -102,23 +102,15 @@ def check_envelopes(bus: DataFrame) -> DataFrame:
     return bus.withColumn("reasons", envelope_problems())
 
 
-def validate_envelopes(bus: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the archive into rows that pass every envelope rule and a quarantine with reasons."""
-    checked = check_envelopes(bus)
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
-    quarantined = checked.where(F.size("reasons") > 0).select("message_id", "topic", "received_at", "reasons")
-    return valid, quarantined
-
-
 def dedupe_deliveries(bus: DataFrame) -> DataFrame:
     """One row per (topic, message_id): its first delivery, the earliest ``received_at``.
 
     Deliveries of one message agree on every other column; should two
-    deliveries tie on ``received_at``, the remaining columns break the tie, so
-    the choice never depends on partitioning.
+    deliveries tie on ``received_at``, a hash of the remaining columns breaks the
+    tie, so the choice never depends on partitioning.
     """
     rest = [c for c in BUS_COLUMNS if c not in ("topic", "message_id")]
-    order = F.struct("received_at", "data", "ordering_key", "publish_time", F.to_json("attributes"))
+    order = F.struct("received_at", F.xxhash64("data", "ordering_key", "publish_time", F.to_json("attributes")))
     return bus.groupBy("topic", "message_id").agg(F.min_by(F.struct(*rest), order).alias("d")).select(
         *[F.col(c) if c in ("topic", "message_id") else F.col(f"d.{c}").alias(c) for c in BUS_COLUMNS]
     )
@@ -212,3 +204,45 @@ def heavy_tokens(bus: DataFrame, share: float = 0.001) -> DataFrame:
         .where(F.col("occurrences") >= F.col("n") * F.lit(share))
         .select("topic", "token", "occurrences")
     )
+
+
+def member_records(bus: DataFrame) -> DataFrame:
+    """'user' envelopes with a non-empty name, as directory records."""
+    return bus.where(F.col("topic") == USER).select(
+        decode_utf8("data").alias("name"),
+        parse_int(F.col("attributes").getItem("age")).alias("age"),
+        "publish_time",
+        "message_id",
+    ).where(F.col("name").isNotNull() & (F.col("name") != ""))
+
+
+def latest_per_name(records: DataFrame) -> DataFrame:
+    """One record per name: the latest publish_time, ties to the larger message_id (then the larger age)."""
+    newest = F.max_by(F.struct("age", "publish_time", "message_id"), F.struct("publish_time", "message_id", "age"))
+    return records.groupBy("name").agg(newest.alias("r")).select("name", "r.age", "r.publish_time", "r.message_id")
+
+
+def audit_subscriptions(bus: DataFrame, subscriptions: DataFrame, acks: DataFrame) -> DataFrame:
+    """Per subscription: its topic's messages by whether they were acknowledged and delivered again.
+
+    A message was delivered again when its rows differ in ``received_at``. Only
+    acknowledged messages are joined to subscriptions; the others follow from
+    each topic's totals, so messages are not repeated for every subscription.
+    """
+    messages = bus.groupBy("topic", "message_id").agg(
+        F.max("received_at").alias("last"), (F.min("received_at") < F.max("received_at")).alias("again"))
+    totals = messages.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"), F.count_if("again").alias("redelivered"))
+    acked = (
+        acks.groupBy("subscription", "message_id").agg(F.min("acked_at").alias("acked_at"))
+        .join(subscriptions.select("subscription", "topic"), "subscription")
+        .join(messages, ["topic", "message_id"])
+        .groupBy("subscription")
+        .agg(F.count(F.lit(1)).alias("acked"), F.count_if("again").alias("acked_again"),
+             F.count_if(F.col("again") & (F.col("last") > F.col("acked_at"))).alias("redelivered_after_ack"))
+    )
+    joined = subscriptions.select("subscription", "topic").join(totals, "topic", "left").join(acked, "subscription", "left")
+    joined = joined.na.fill(0)
+    unacked_again = F.col("redelivered") - F.col("acked_again")
+    return joined.select(
+        "subscription", "topic", "messages", "acked", unacked_again.alias("unacked_redelivered"),
+        (F.col("messages") - F.col("acked") - unacked_again).alias("unacked_not_redelivered"), "redelivered_after_ack")

@@ -193,18 +193,16 @@ def term_frequency_rows(corpus: DataFrame, keep_label: bool = False) -> DataFram
 def legacy_term_frequency_rows(corpus: DataFrame) -> DataFrame:
     """As ``term_frequency_rows``, bucketed with the older term hash.
 
-    Each row's tokens are exploded and counted per (row, bucket); all of a
-    row's tokens sit in one partition, so the map-side combine already yields
-    the final counts and the shuffle carries only output rows.
+    Each row's buckets are sorted and the length of every run is its count, so
+    nothing leaves the row.
     """
-    rows = corpus.where(F.col("text").isNotNull()).select(
-        F.monotonically_increasing_id().alias("row"), "tweet_id", whitespace_tokens("text").alias("tokens"))
-    return (
-        rows.select("row", "tweet_id", F.explode("tokens").alias("token"))
-        .groupBy("row", "tweet_id", legacy_bucket("token").alias("bucket"))
-        .agg(F.count(F.lit(1)).cast("double").alias("tf"))
-        .drop("row")
-    )
+    buckets = F.sort_array(F.transform(whitespace_tokens("text"), lambda t: legacy_bucket(t))).alias("buckets")
+    rows = corpus.where(F.col("text").isNotNull()).select("tweet_id", buckets)
+    places = F.transform("buckets", lambda b, i: F.when(~b.eqNullSafe(F.get("buckets", i + 1)), i + 1))
+    rows = rows.withColumn("ends", F.filter(places, lambda i: i.isNotNull()))
+    runs = F.transform("ends", lambda end, i: F.struct(
+        F.get("buckets", end - 1).alias("bucket"), (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).cast("double").alias("tf")))
+    return rows.select("tweet_id", F.inline(runs))
 
 
 def labeled_examples(corpus: DataFrame) -> DataFrame:

@@ -11,21 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.envelope import MESSAGE, POST, author
-from feedlens.functions.text import check_search_word, count_containing, decode_utf8, space_tokens, word_occurrences
+from feedlens.functions.text import check_search_word, decode_utf8, space_tokens, word_occurrences
 from feedlens.functions.timecols import utc_date
 
 FEED_TOPICS = (POST, MESSAGE)
 ALL = "all"
 
-# Up to this many search terms, each row's tokens are filtered once per term.
-# Beyond it, per-row cost would grow with the term list, so distinct tokens are
-# counted first and their substrings joined to the words instead.
-INLINE_TERM_LIMIT = 64
-
 
 def feed_rows(bus: DataFrame, topics: Sequence[str] = FEED_TOPICS) -> DataFrame:
     """Bus rows whose topic is exactly one of ``topics``; the payload decoded to ``text``."""
@@ -106,79 +101,92 @@ def search_daily_trend(bus: DataFrame, word: str, topics: Sequence[str] = FEED_T
     )
 
 
-def _valid_terms(terms: DataFrame) -> DataFrame:
-    return terms.where(F.col("word").isNotNull() & (F.col("word") != "")).select(
-        "term_id", F.lower("word").alias("word"), F.array_distinct(F.coalesce("topics", F.array())).alias("topics")
-    )
-
+def valid_terms(terms: DataFrame) -> DataFrame:
+    """Terms with a non-empty word, and the distinct topics each one lists."""
+    topics = F.filter(F.array_distinct(F.coalesce("topics", F.array())), lambda t: t.isNotNull())
+    return terms.where(F.col("word").isNotNull() & (F.col("word") != "")).select("term_id", "word", topics.alias("topics"))
 
-def _term_counts_inline(bus: DataFrame, terms: list) -> DataFrame:
-    """Per-term counts with the term list inlined into each row's expression."""
-    all_topics = sorted({t for r in terms for t in r["topics"]})
-    rows = bus.where(F.col("topic").isin(all_topics)).select(
-        "topic", F.split(F.lower(decode_utf8("data")), " ", -1).alias("tokens"))
-    per_row = F.array(*[
-        F.struct(
-            F.lit(r["term_id"]).cast("long").alias("term_id"),
-            F.when(F.col("topic").isin(list(r["topics"])), count_containing(F.col("tokens"), r["word"]))
-            .alias("occ"),
-        )
-        for r in terms
-    ])
-    return (
-        rows.select("topic", F.inline(F.filter(per_row, lambda e: e["occ"].isNotNull())))
-        .groupBy("term_id", "topic")
-        .agg(F.sum("occ").alias("occurrences"))
-    )
 
+def _grams(token: Column) -> Column:
+    """The distinct pieces of one to three characters in ``token``."""
+    def pieces(chars: Column) -> Column:
+        return F.flatten(F.transform(chars, lambda c, i: F.array(
+            c, F.concat(c, F.get(chars, i + 1)), F.concat(c, F.get(chars, i + 1), F.get(chars, i + 2)))))
 
-def _substrings_of_length(token, n: int):
-    """Every substring of ``token`` with ``n`` characters (none when it is shorter)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(token) - n + 1, F.lit(1)))
-    return F.transform(starts, lambda i: F.when(F.length(token) >= n, F.substring(token, i, n)))
+    # The characters go through an array of one element, so that they are split once per token.
+    found = F.flatten(F.transform(F.array(F.split(token, "")), pieces))
+    return F.array_distinct(F.filter(found, lambda g: g.isNotNull()))
 
 
-def _term_counts_by_substring_join(bus: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per-term counts for large term lists, by joining token substrings to the words.
+def match_terms(tokens: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """``tokens`` (``topic``, lower-case ``token``, ...) joined to every term listing the topic whose word it contains.
 
-    Tokens are first counted per topic (map-side combined), then every
-    substring of each distinct token with a length some word has is joined to
-    the words; a (token, term) pair counts once however many substrings match.
+    Tokens meet words on the word's first three characters (all of a shorter
+    word), then the whole word is compared, so the work per token does not grow
+    with the number of terms. Each token and term pair comes once. Adds ``term_id``.
     """
-    lengths = sorted({r[0] for r in terms.select(F.length("word")).distinct().collect()})
-    term_topics = terms.select("term_id", "word", F.explode("topics").alias("topic"))
-    topics = term_topics.select("topic").distinct()
-    tokens = bus.join(topics, "topic", "left_semi").select(
-        "topic", F.explode(F.split(F.lower(decode_utf8("data")), " ", -1)).alias("token"))
-    token_counts = tokens.groupBy("topic", "token").agg(F.count(F.lit(1)).alias("n"))
-    subs = F.flatten(F.array(*[_substrings_of_length(F.col("token"), n) for n in lengths]))
-    pieces = token_counts.select("topic", "token", "n", F.explode(F.array_distinct(subs)).alias("word")).where(
-        F.col("word").isNotNull())
-    matched = pieces.join(term_topics, ["topic", "word"]).select("term_id", "topic", "token", "n").distinct()
-    return matched.groupBy("term_id", "topic").agg(F.sum("n").alias("occurrences"))
-
-
-def search_all_terms(bus: DataFrame, search_terms: DataFrame, inline_limit: int = INLINE_TERM_LIMIT) -> DataFrame:
+    terms = valid_terms(search_terms).select(
+        "term_id", F.lower("word").alias("needle"), F.explode("topics").alias("topic"))
+    terms = terms.withColumn("gram", F.substring("needle", 1, 3))
+    pieces = tokens.withColumn("gram", F.explode(_grams(F.col("token"))))
+    return pieces.join(terms, ["topic", "gram"]).where(F.col("token").contains(F.col("needle"))).drop("gram", "needle")
+
+
+def _lower_tokens(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), " ", -1), lambda t: t != "")
+
+
+def token_counts(bus: DataFrame, *keys: Column) -> DataFrame:
+    """How often each lower-case token occurs per topic and ``keys``, over all topics."""
+    tokens = bus.select("topic", *keys, F.explode(_lower_tokens(decode_utf8("data"))).alias("token"))
+    return tokens.groupBy(*tokens.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
+def search_all_terms(bus: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Word counts for every saved term over the topics it lists, plus its 'all' total.
 
     Terms with a null or empty word are skipped; a term with no topics reports
     only 'all' with 0. Repeated words count separately under their own term ids.
     """
-    terms = _valid_terms(search_terms)
-    head = terms.limit(inline_limit + 1).collect()
-    if len(head) <= inline_limit:
-        counts = _term_counts_inline(bus, head) if head else None
-    else:
-        counts = _term_counts_by_substring_join(bus, terms)
-    grid = terms.select("term_id", F.explode("topics").alias("topic"))
-    if counts is not None:
-        grid = grid.join(counts, ["term_id", "topic"], "left")
-    else:
-        grid = grid.withColumn("occurrences", F.lit(None).cast("long"))
-    per_topic = grid.select("term_id", "topic", F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"))
-    totals = (
-        terms.select("term_id")
-        .join(per_topic.groupBy("term_id").agg(F.sum("occurrences").alias("occurrences")), "term_id", "left")
-        .select("term_id", F.lit(ALL).alias("topic"), F.coalesce("occurrences", F.lit(0)).cast("long").alias("occurrences"))
+    counts = match_terms(token_counts(bus), search_terms).select("term_id", "topic", F.col("n").alias("occurrences"))
+    labels = F.explode(F.concat("topics", F.array(F.lit(ALL)))).alias("topic")
+    zeros = valid_terms(search_terms).select("term_id", labels, F.lit(0).cast("long").alias("occurrences"))
+    return (
+        counts.unionByName(counts.withColumn("topic", F.lit(ALL))).unionByName(zeros)
+        .groupBy("term_id", "topic").agg(F.sum("occurrences").cast("long").alias("occurrences"))
     )
-    return per_topic.unionByName(totals)
+
+
+def search_term_trend(bus: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """Occurrences of every saved term per listed topic and UTC publish day, 0 on days without any.
+
+    All terms share the days from the first to the last one on the bus.
+    """
+    day = utc_date("publish_time")
+    counts = match_terms(token_counts(bus, day.alias("day")), search_terms).select(
+        "term_id", "topic", "day", F.col("n").alias("occurrences"))
+    span = bus.agg(F.min(day).alias("first"), F.max(day).alias("last")).where("first IS NOT NULL")  # one row
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    lines = valid_terms(search_terms).select("term_id", "word", F.explode("topics").alias("topic"))
+    grid = lines.join(F.broadcast(days))
+    sums = counts.groupBy("term_id", "topic", "day").agg(F.sum("occurrences").cast("long").alias("occurrences"))
+    return grid.join(sums, ["term_id", "topic", "day"], "left").select(
+        "term_id", "word", "topic", "day", F.coalesce("occurrences", F.lit(0).cast("long")).alias("occurrences"))
+
+
+def word_index(bus: DataFrame) -> DataFrame:
+    """Per topic, UTC publish day and lower-case token of posts and messages: occurrences and distinct messages.
+
+    Tokens are counted per message first, which spreads a very common one over many tasks.
+    """
+    tokens = feed_rows(bus).select("topic", utc_date("publish_time").alias("day"), "message_id",
+                                   F.explode(_lower_tokens(F.col("text"))).alias("token"))
+    per_message = tokens.groupBy("topic", "day", "token", "message_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_message.groupBy("topic", "day", "token").agg(
+        F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("messages"))
+
+
+def count_from_index(index: DataFrame, word: str, *keys: str) -> DataFrame:
+    """Occurrences of a search word per ``keys`` (such as topic and day), from a word index alone."""
+    hits = index.where(F.col("token").contains(F.lit(check_search_word(word))))
+    return hits.groupBy(*keys).agg(F.sum("occurrences").cast("long").alias("occurrences"))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -34,6 +35,8 @@ from feedlens.functions.text import empty_strings, whitespace_tokens
 from feedlens.operators.corpus import valid_training_rows
 
 FORMAT_VERSION = 1
+COMPARISON_SCHEMA = ("preparation STRING, label INT, rows BIGINT, predicted BIGINT, correct BIGINT, "
+                     "precision DOUBLE, recall DOUBLE")
 
 _TOKENS, _FEATURES, _LABEL_INDEX = "nb_tokens", "nb_features", "nb_label_index"
 _RAW, _PROBABILITY, _PREDICTION = "nb_raw", "nb_probability", "nb_prediction"
@@ -169,3 +172,34 @@ def evaluate_holdout(corpus: DataFrame, folds: int = 5) -> DataFrame:
     model = SentimentModel.fit(rows.where(~held))
     scored = model.predict(rows.where(held).select("label", "text"))
     return scored.groupBy("label", "predicted_label").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def compare_preparations(corpus: DataFrame, stop_words: Sequence[str], folds: int = 5) -> DataFrame:
+    """Cross-validated precision and recall per label, for models on raw and on cleaned tokens.
+
+    A row's fold is its id modulo ``folds``; each fold is predicted by a model
+    trained on the others. Without rows to train on, nothing is predicted.
+    """
+    rows = valid_training_rows(corpus).withColumn("fold", F.pmod("tweet_id", F.lit(folds)))
+    held = {r[0] for r in rows.select("fold").distinct().collect()}
+    counts = []
+    for name, clean in (("raw", False), ("clean", True)):
+        for fold in sorted(held):
+            test = rows.where(F.col("fold") == fold).select("label", "text")
+            if held == {fold}:
+                scored = test.withColumn("predicted_label", F.lit(None).cast("int"))
+            else:
+                scored = SentimentModel.fit(rows.where(F.col("fold") != fold), clean, stop_words if clean else ()).predict(test)
+            counts.append(scored.groupBy(F.lit(name).alias("preparation"), "label", "predicted_label").agg(
+                F.count(F.lit(1)).alias("n")))
+    if not counts:
+        return corpus.sparkSession.createDataFrame([], COMPARISON_SCHEMA)
+    hit = F.when(F.col("label") == F.col("predicted_label"), F.col("n")).otherwise(0)
+    views = F.array(F.struct(F.col("label").alias("of"), F.col("n").alias("rows"), F.lit(0).alias("predicted"), hit.alias("correct")),
+                    F.struct(F.col("predicted_label").alias("of"), F.lit(0).alias("rows"), F.col("n").alias("predicted"),
+                             F.lit(0).alias("correct")))
+    per_label = reduce(DataFrame.unionByName, counts).select("preparation", F.inline(views)).where("of IS NOT NULL")
+    sums = per_label.groupBy("preparation", F.col("of").alias("label")).agg(
+        *(F.sum(c).cast("long").alias(c) for c in ("rows", "predicted", "correct")))
+    return sums.select("*", F.try_divide("correct", "predicted").alias("precision"),
+                       F.try_divide("correct", "rows").alias("recall"))

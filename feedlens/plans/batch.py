@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.envelope import encode_messages, encode_posts, encode_users
+from feedlens.functions.text import whitespace_tokens
 from feedlens.functions.timecols import utc_date
+from feedlens.operators import audience as audience_ops
 from feedlens.operators import bus as bus_ops
 from feedlens.operators import corpus as corpus_ops
 from feedlens.operators import publish as publish_ops
@@ -23,11 +25,12 @@ from feedlens.operators import trends as trend_ops
 from feedlens.operators.sentiment import (
     FORMAT_VERSION,
     SentimentModel,
+    compare_preparations,
     evaluate_holdout as evaluate_holdout_op,
     training_report,
 )
 from feedlens.plans.workspace import read_checked, run_dir, work_root, write_checked, write_table
-from feedlens.sources.csv_lines import CORPUS_COLUMNS, check_csv_records
+from feedlens.sources.csv_lines import CORPUS_COLUMNS, check_csv_records, read_corpus_files, read_word_file
 from feedlens.sources.tables import read_bus, read_table, read_word_list, table_path
 from feedlens.sources.transport import FolderTransport
 
@@ -75,6 +78,16 @@ def search_daily_trend(spark: SparkSession, tables_dir: str, word: str = DEFAULT
     return search_ops.search_daily_trend(read_bus(spark, tables_dir), word)
 
 
+def search_term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every saved search term's occurrences per topic and UTC day, to chart all terms at once."""
+    return search_ops.search_term_trend(read_bus(spark, tables_dir), read_table(spark, tables_dir, "search_terms"))
+
+
+def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a word index of stored posts and messages; ``count_from_index`` counts any search word from it."""
+    return write_table(search_ops.word_index(read_bus(spark, tables_dir)), run_dir(spark, "build_search_index"))
+
+
 def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The most used hashtags per topic and UTC day, each published message counted once."""
     return trend_ops.trending_hashtags(read_bus(spark, tables_dir), k)
@@ -148,6 +161,24 @@ def direct_message_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bus_ops.direct_message_pairs(read_bus(spark, tables_dir))
 
 
+def subscription_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which messages each subscription never acknowledged, and whether they were delivered again."""
+    return bus_ops.audit_subscriptions(read_bus(spark, tables_dir, spread_out=False), *(
+        read_table(spark, tables_dir, name) for name in ("subscriptions", "subscription_acks")))
+
+
+def member_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published users per age band and month of joining."""
+    directory = bus_ops.latest_per_name(bus_ops.member_records(read_bus(spark, tables_dir)))
+    return audience_ops.member_age_profile(directory, read_table(spark, tables_dir, "members"))
+
+
+def rank_influential_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users ranked by the direct messages they get from users who are themselves much written to."""
+    pairs = bus_ops.direct_message_pairs(read_bus(spark, tables_dir, spread_out=False))
+    return audience_ops.rank_users(pairs, run_dir(spark, "rank_influential_users"))
+
+
 def approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bus_ops.approx_distinct_authors(read_bus(spark, tables_dir))
 
@@ -251,6 +282,13 @@ def ingest_labeled_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_checked(spark, path, schema, "valid").select("line_no", *CORPUS_COLUMNS)
 
 
+def load_training_files(spark: SparkSession, corpus: str, stop_words: str) -> DataFrame:
+    """The training corpus from a folder of CSV files, with tokens free of the words in a text file."""
+    rows, table = read_corpus_files(spark, corpus), read_word_file(spark, stop_words)
+    words = read_word_list(spark, table)
+    return corpus_ops.without_stop_words(rows, whitespace_tokens("text"), table if words is None else words)
+
+
 # The sentiment model.
 
 def model_path(spark: SparkSession, tables_dir: str, name: str = "sentiment") -> str:
@@ -324,6 +362,12 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate_holdout_op(_corpus(spark, tables_dir))
 
 
+def compare_text_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether cleaning tweets before training makes the sentiment model better."""
+    stop_words = [r[0] for r in read_table(spark, tables_dir, "stop_words").where("word IS NOT NULL").distinct().collect()]
+    return compare_preparations(_corpus(spark, tables_dir), stop_words)
+
+
 def _scored_feed(spark: SparkSession, tables_dir: str, topics) -> DataFrame:
     """Every delivery of the given topics with non-null text, scored by the saved model.
 
@@ -366,6 +410,17 @@ def sentiment_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def search_term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted sentiment of the published posts and messages that contain each saved search term."""
+    scored = _scored_feed(spark, tables_dir, search_ops.FEED_TOPICS)
+    tokens = scored.select("topic", "message_id", "predicted_label", F.explode(
+        F.array_distinct(F.split(F.lower("text"), " ", -1))).alias("token"))
+    matches = search_ops.match_terms(tokens, read_table(spark, tables_dir, "search_terms"))
+    # Deliveries of a message share their text, so they share their label too.
+    messages = matches.select("term_id", "topic", "message_id", "predicted_label").distinct()
+    return messages.groupBy("term_id", "topic", "predicted_label").agg(F.count(F.lit(1)).alias("messages"))
+
+
 # Publishing.
 
 def _feed_inputs(spark: SparkSession, tables_dir: str):

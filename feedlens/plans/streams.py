@@ -8,14 +8,18 @@ same folders resumes from the checkpoint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.search import FEED_TOPICS
 from feedlens.functions.text import check_search_word
+from feedlens.operators.sentiment import SentimentModel
 from feedlens.plans.batch import DEFAULT_WORD, saved_model, write_table
 from feedlens.plans.workspace import run_dir
-from feedlens.sources.tables import BUS_COLUMNS, BUS_SCHEMA, read_table, stream_table
+from feedlens.sources.tables import BUS_COLUMNS, BUS_SCHEMA, read_table, stream_folder, stream_table
 from feedlens.streaming import jobs
 
 ARCHIVE_SCHEMA = BUS_SCHEMA + ", publish_date DATE"
@@ -41,15 +45,7 @@ def subscribe_topic_stream(spark: SparkSession, tables_dir: str, out: str | None
     subs = [(r["subscription"], r["topic"]) for r in
             read_table(spark, tables_dir, "subscriptions").select("subscription", "topic").collect()]
     jobs.subscribe(bus_stream(spark, tables_dir), subs, f"{out}/received", f"{out}/checkpoints")
-    schema = "message_id BIGINT, topic STRING, data BINARY, attributes MAP<STRING,STRING>, " \
-             "publish_time TIMESTAMP, subscription STRING"
-    try:
-        received = spark.read.schema(schema).parquet(f"{out}/received")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        received = spark.createDataFrame([], schema)
-    return received.select("subscription", "message_id", "topic", "data", "attributes", "publish_time")
+    return jobs.received(spark, subs, f"{out}/received")
 
 
 def _interval_search(spark: SparkSession, tables_dir: str, word: str, topics, job: str,
@@ -57,12 +53,7 @@ def _interval_search(spark: SparkSession, tables_dir: str, word: str, topics, jo
     check_search_word(word)
     out = out or run_dir(spark, job)
     jobs.search_intervals(bus_stream(spark, tables_dir), word, topics, f"{out}/partials", f"{out}/checkpoint")
-    try:
-        report = jobs.interval_report(spark, f"{out}/partials", topics)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        report = spark.createDataFrame([], "topic STRING, interval_start TIMESTAMP, occurrences BIGINT")
+    report = jobs.interval_report(spark, f"{out}/partials", topics)
     return write_table(report, f"{out}/result")
 
 
@@ -93,12 +84,7 @@ def stream_search_batch_counts(spark: SparkSession, tables_dir: str, word: str =
     stream = stream_table(spark, tables_dir, "bus_messages", BUS_SCHEMA, max_files_per_trigger=1)
     jobs.batch_search_counts(stream, word, list(FEED_TOPICS), f"{out}/batches", f"{out}/checkpoint")
     schema = "messages BIGINT, occurrences BIGINT, batch_id BIGINT"
-    try:
-        batches = spark.read.schema(schema).parquet(f"{out}/batches")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        batches = spark.createDataFrame([], schema)
+    batches = spark.read.schema(schema).parquet(f"{out}/batches")
     return batches.select("batch_id", "messages", "occurrences")
 
 
@@ -106,24 +92,14 @@ def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, out: str | No
     """Each published message once, from the bus stream: its first delivery."""
     out = out or run_dir(spark, "stream_dedupe_deliveries")
     jobs.dedupe_stream(bus_stream(spark, tables_dir), f"{out}/deduped", f"{out}/checkpoint")
-    try:
-        return jobs.deduped_table(spark, f"{out}/deduped")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], BUS_SCHEMA)
+    return jobs.deduped_table(spark, f"{out}/deduped")
 
 
 def upsert_member_directory(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The member directory merged from the stream of published user records, latest record per name."""
     out = out or run_dir(spark, "upsert_member_directory")
     jobs.upsert_members(bus_stream(spark, tables_dir), f"{out}/directory", f"{out}/checkpoint")
-    try:
-        return jobs.member_directory(spark, f"{out}/directory")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], "name STRING, age INT, publish_time TIMESTAMP, message_id BIGINT")
+    return jobs.member_directory(spark, f"{out}/directory")
 
 
 def stream_land_typed_feed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -139,12 +115,15 @@ def stream_topic_minute_counts(spark: SparkSession, tables_dir: str, out: str |
     """Deliveries per topic and publish minute over the bus stream, late arrivals included."""
     out = out or run_dir(spark, "stream_topic_minute_counts")
     jobs.topic_minute_partials(bus_stream(spark, tables_dir), f"{out}/partials", f"{out}/checkpoint")
-    try:
-        return jobs.topic_minute_report(spark, f"{out}/partials")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], "topic STRING, minute TIMESTAMP, deliveries BIGINT")
+    return jobs.topic_minute_report(spark, f"{out}/partials")
+
+
+def stream_sentiment_by_interval(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Predicted sentiment labels of arriving posts, counted in every 2-second publish interval."""
+    out = out or run_dir(spark, "stream_sentiment_by_interval")
+    jobs.sentiment_intervals(bus_stream(spark, tables_dir), saved_model(spark, tables_dir),
+                             f"{out}/partials", f"{out}/checkpoint")
+    return write_table(jobs.sentiment_interval_report(spark, f"{out}/partials"), f"{out}/result")
 
 
 def stream_score_posts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -154,3 +133,41 @@ def stream_score_posts(spark: SparkSession, tables_dir: str, out: str | None = N
     jobs.score_posts(bus_stream(spark, tables_dir), model, f"{out}/scores", f"{out}/checkpoint")
     schema = "message_id BIGINT, publish_time TIMESTAMP, probability ARRAY<DOUBLE>, predicted_label INT"
     return spark.read.schema(schema).parquet(f"{out}/scores")
+
+
+# All outputs at once, kept current.
+
+def start_live_feed(spark: SparkSession, bus: str, subscriptions: list[tuple[str, str]], model: SentimentModel,
+                    out: str, every: str = "2 seconds") -> list[StreamingQuery]:
+    """Follow the bus folder with one stream per output until they are stopped.
+
+    ``subscriptions`` are (name, topic) pairs. Starting again with the same
+    ``out`` resumes every stream from its checkpoint.
+    """
+    def places(output: str) -> tuple[str, str]:
+        return f"{out}/{output}", f"{out}/checkpoints/{output}"
+
+    stream = stream_folder(spark, bus, BUS_SCHEMA)
+    return [
+        *jobs.subscribe(stream, subscriptions, *places("subscribed"), every=every),
+        jobs.land_typed_feed(stream, *places("typed_feed"), every=every),
+        jobs.topic_minute_partials(stream, *places("minute_counts"), every=every),
+        jobs.dedupe_stream(stream, *places("deduped"), every=every),
+        jobs.upsert_members(stream, *places("members"), every=every),
+        jobs.score_posts(stream, model, *places("scored_posts"), every=every),
+    ]
+
+
+def live_feed_report(spark: SparkSession, subscriptions: list[tuple[str, str]], out: str) -> DataFrame:
+    """Rows and latest publish time of each output of ``start_live_feed``."""
+    outputs = {
+        "subscribed": jobs.received(spark, subscriptions, f"{out}/subscribed"),
+        "typed_feed": spark.read.schema("publish_time TIMESTAMP, topic STRING").parquet(f"{out}/typed_feed"),
+        "minute_counts": jobs.topic_minute_report(spark, f"{out}/minute_counts").withColumnRenamed("minute", "publish_time"),
+        "deduped": jobs.deduped_table(spark, f"{out}/deduped"),
+        "members": jobs.member_directory(spark, f"{out}/members"),
+        "scored_posts": spark.read.schema("publish_time TIMESTAMP").parquet(f"{out}/scored_posts"),
+    }
+    return reduce(DataFrame.union, [
+        rows.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows"), F.max("publish_time").alias("latest"))
+        for name, rows in outputs.items()])

@@ -11,12 +11,13 @@ instead of failing the job or shifting columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.envelope import parse_int, parse_unsigned_long
 
 CORPUS_COLUMNS = ["label", "id", "date", "query", "user", "text"]
+CORPUS_SCHEMA = "label INT, id BIGINT, date STRING, query STRING, user STRING, text STRING"
 
 # One field: quoted with doubled inner quotes, or unquoted without commas or quotes. Possessive
 # quantifiers keep the match from backtracking, so fields may hold any number of quotes.
@@ -25,6 +26,26 @@ RECORD = "^" + ",".join([FIELD] * len(CORPUS_COLUMNS)) + r"\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 
+# Stands for a field without quotes or characters, which means null; a quoted empty field is an empty text.
+NULL_MARK = "\x00null\x00"
+
+
+def read_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The training corpus from headerless UTF-8 CSV files: ``label, id, date, query, user, text``.
+
+    Inner quotes are doubled, records end in a line feed, and quoted fields may
+    hold line breaks. Values are taken as written. A file with such line breaks
+    is read by one task, so a large corpus should come in many files.
+    """
+    return spark.read.csv(folder, schema=CORPUS_SCHEMA, header=False, quote='"', escape='"', multiLine=True, lineSep="\n",
+                          nullValue=NULL_MARK, emptyValue="", encoding="UTF-8", mode="FAILFAST")
+
+
+def read_word_file(spark: SparkSession, path: str) -> DataFrame:
+    """A UTF-8 text file with one word on each line, as ``word``."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "word")
+
+
 def unquote(field: Column) -> Column:
     """The field's value: quotes removed and doubled inner quotes undone."""
     return F.when(

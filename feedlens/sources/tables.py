@@ -16,6 +16,9 @@ BUS_SCHEMA = (
 )
 BUS_COLUMNS = ["message_id", "topic", "data", "attributes", "ordering_key", "publish_time", "received_at"]
 
+# A stream that starts behind a long backlog takes it in batches of about this size.
+BATCH_BYTES = 16 << 30
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -43,26 +46,29 @@ def read_bus(spark: SparkSession, tables_dir: str, spread_out: bool = True) -> D
     return read_table(spark, tables_dir, "bus_messages", spread_out)
 
 
+def _file_stream(spark: SparkSession, schema: str, max_files_per_trigger: int | None):
+    """A reader whose micro-batches are bounded, by a number of files or else by ``BATCH_BYTES``."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES)
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table read as a stream of files, whether it is a single file or a folder of files.
 
     Files that land in a table's folder later are picked up.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # A stream takes a path with a wildcard as a file or a folder; this one matches the table's own name only.
-    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
+    path = f"{table_path(tables_dir, name)[:-1]}[t]"
+    return _file_stream(spark, schema, max_files_per_trigger).parquet(path)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder of Parquet files (such as a landed topic) read as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return _file_stream(spark, schema, max_files_per_trigger).parquet(folder)
 
 
 def read_word_list(spark: SparkSession, df: DataFrame, column: str = "word",

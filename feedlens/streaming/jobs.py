@@ -15,22 +15,26 @@ interval it was published in.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedlens.functions.envelope import MESSAGE, POST, USER, parse_int
+from feedlens.functions.envelope import MESSAGE, POST
 from feedlens.functions.text import decode_utf8, word_occurrences
 from feedlens.functions.timecols import floor_to_seconds, utc_date
-from feedlens.operators.bus import dedupe_deliveries
+from feedlens.operators.bus import dedupe_deliveries, latest_per_name, member_records
 from feedlens.operators.search import FEED_TOPICS
 from feedlens.operators.sentiment import SentimentModel
-from feedlens.sources.tables import BUS_COLUMNS
+from feedlens.sources.tables import BUS_COLUMNS, BUS_SCHEMA
 
 # The search reports per 2-second interval of publish time.
 INTERVAL_SECONDS = 2
 
+RECEIVED_SCHEMA = "message_id BIGINT, topic STRING, data BINARY, attributes MAP<STRING,STRING>, publish_time TIMESTAMP"
+MEMBER_SCHEMA = "name STRING, age INT, publish_time TIMESTAMP, message_id BIGINT"
+
 
 def run_until_caught_up(writer: DataStreamWriter, path: str | None = None,
                         every: str | None = None) -> StreamingQuery:
@@ -47,14 +51,6 @@ def run_until_caught_up(writer: DataStreamWriter, path: str | None = None,
     return query
 
 
-def run_all_until_caught_up(writers: Sequence[tuple[DataStreamWriter, str | None]]) -> list[StreamingQuery]:
-    """Start several streaming queries side by side and wait for all of them."""
-    queries = [w.trigger(availableNow=True).start(p) if p else w.trigger(availableNow=True).start() for w, p in writers]
-    for q in queries:
-        q.awaitTermination()
-    return queries
-
-
 def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to their own folder; a retried batch replaces its earlier attempt."""
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
@@ -93,21 +89,34 @@ def archive_stream(stream: DataFrame, archive: str, checkpoint: str, every: str
 
 
 def subscribe(stream: DataFrame, subscriptions: Sequence[tuple[str, str]], folder: str,
-              checkpoints: str) -> list[StreamingQuery]:
+              checkpoints: str, every: str | None = None) -> list[StreamingQuery]:
     """Open one stream per subscription, each with its own checkpoint, landing its topic's envelopes.
 
     Two subscriptions on one topic each receive every row; odd topics reach none.
+    All streams run side by side.
     """
-    writers = []
+    queries = []
     for name, topic in subscriptions:
         rows = stream.where(F.col("topic") == topic).select(
             "message_id", "topic", "data", "attributes", "publish_time")
         writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoints}/{name}")
-        writers.append((writer, f"{folder}/subscription={name}"))
-    return run_all_until_caught_up(writers)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        queries.append(writer.trigger(**trigger).start(f"{folder}/{name}"))
+    if not every:
+        for query in queries:
+            query.awaitTermination()
+    return queries
+
 
+def received(spark: SparkSession, subscriptions: Sequence[tuple[str, str]], folder: str) -> DataFrame:
+    """What each subscription has received: only rows its stream has committed."""
+    parts = [spark.read.schema(RECEIVED_SCHEMA).parquet(f"{folder}/{name}").select(
+        F.lit(name).alias("subscription"), "*") for name, _ in subscriptions]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame(
+        [], "subscription STRING, " + RECEIVED_SCHEMA)
 
-def land_typed_feed(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+
+def land_typed_feed(stream: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Decode post and message envelopes into one typed feed table, partitioned by topic."""
     attrs = F.col("attributes")
     rows = stream.where(F.col("topic").isin(list(FEED_TOPICS))).select(
@@ -119,7 +128,7 @@ def land_typed_feed(stream: DataFrame, table: str, checkpoint: str) -> Streaming
         "publish_time",
     )
     writer = rows.writeStream.format("parquet").partitionBy("topic").option("checkpointLocation", checkpoint)
-    return run_until_caught_up(writer, table)
+    return run_until_caught_up(writer, table, every)
 
 
 # Counting.
@@ -140,24 +149,19 @@ def search_intervals(stream: DataFrame, word: str, topics: Sequence[str], partia
                               partials, checkpoint, every)
 
 
+def interval_grid(partials: DataFrame) -> DataFrame:
+    """``interval_start`` of every interval from the first to the last one in ``partials``."""
+    first, last = partials.agg(F.min(F.unix_seconds("interval_start")), F.max(F.unix_seconds("interval_start"))).first()
+    span = (0, 0) if first is None else (first, last + 1)
+    return partials.sparkSession.range(*span, INTERVAL_SECONDS).select(F.timestamp_seconds("id").alias("interval_start"))
+
+
 def interval_report(spark: SparkSession, partials: str, topics: Sequence[str]) -> DataFrame:
     """Sum the partials per topic and interval; every interval between the first and last is present."""
-    counts = (
-        spark.read.parquet(partials)
-        .groupBy("topic", "interval_start")
-        .agg(F.sum("occurrences").cast("long").alias("occurrences"))
-    )
-    bounds = counts.agg(F.min(F.unix_seconds("interval_start")), F.max(F.unix_seconds("interval_start"))).first()
-    if bounds[0] is None:
-        return counts
-    k = len(topics)
-    n = (bounds[1] - bounds[0]) // INTERVAL_SECONDS + 1
-    topic_array = F.array(*[F.lit(t) for t in topics])
-    zeros = spark.range(0, n * k).select(
-        F.element_at(topic_array, (F.col("id") % k + 1).cast("int")).alias("topic"),
-        F.timestamp_seconds(F.lit(bounds[0]) + (F.col("id") / k).cast("long") * INTERVAL_SECONDS).alias("interval_start"),
-        F.lit(0).cast("long").alias("occurrences"),
-    )
+    schema = "topic STRING, interval_start TIMESTAMP, occurrences BIGINT"
+    counts = spark.read.schema(schema).parquet(partials)
+    zeros = interval_grid(counts).select(
+        F.explode(F.array(*map(F.lit, topics))).alias("topic"), "interval_start", F.lit(0).cast("long").alias("occurrences"))
     return counts.unionByName(zeros).groupBy("topic", "interval_start").agg(
         F.sum("occurrences").cast("long").alias("occurrences"))
 
@@ -176,47 +180,41 @@ def batch_search_counts(stream: DataFrame, word: str, topics: Sequence[str], fol
     return run_until_caught_up(rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
 
 
-def topic_minute_partials(stream: DataFrame, partials: str, checkpoint: str) -> StreamingQuery:
+def topic_minute_partials(stream: DataFrame, partials: str, checkpoint: str,
+                          every: str | None = None) -> StreamingQuery:
     """Land per-batch delivery counts per topic (as stored) and publish minute."""
     rows = stream.select("topic", floor_to_seconds("publish_time", 60).alias("minute"))
-    return per_batch_partials(rows, ["topic", "minute"], [F.count(F.lit(1)).alias("deliveries")], partials, checkpoint)
+    return per_batch_partials(rows, ["topic", "minute"], [F.count(F.lit(1)).alias("deliveries")], partials, checkpoint,
+                              every)
 
 
 def topic_minute_report(spark: SparkSession, partials: str) -> DataFrame:
-    return spark.read.parquet(partials).groupBy("topic", "minute").agg(
+    schema = "topic STRING, minute TIMESTAMP, deliveries BIGINT"
+    return spark.read.schema(schema).parquet(partials).groupBy("topic", "minute").agg(
         F.sum("deliveries").cast("long").alias("deliveries"))
 
 
 # Deduplicating and upserting.
 
-def dedupe_stream(stream: DataFrame, folder: str, checkpoint: str, max_pruned_dates: int = 10_000) -> StreamingQuery:
+def dedupe_stream(stream: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Pass each published message on once: its earliest delivery, never re-emitted later.
 
     Each micro-batch keeps the earliest delivery per (topic, message_id) and
     drops keys already emitted by earlier batches. Emitted rows are stored by
     publish date, and every delivery of a message shares its publish time, so
-    the check reads only the date partitions the batch touches (listed up
-    front, since dynamic partition pruning does not apply to anti-joins).
+    the check reads only the span of dates the batch touches.
     """
     spark = stream.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        firsts = dedupe_deliveries(batch).withColumn("publish_date", utc_date("publish_time")).persist()
+        fresh = firsts = dedupe_deliveries(batch).withColumn("publish_date", utc_date("publish_time")).persist()
         try:
-            dates = [r[0] for r in firsts.select("publish_date").distinct().limit(max_pruned_dates + 1).collect()]
-            try:
-                seen = spark.read.parquet(folder).where(F.col("batch_id") < batch_id)
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                    raise
-                seen = None
-            fresh = firsts
-            if seen is not None:
-                if len(dates) <= max_pruned_dates:
-                    seen = seen.where(F.col("publish_date").isin(dates))
-                fresh = firsts.join(
-                    seen.select("publish_date", "topic", "message_id"),
-                    ["publish_date", "topic", "message_id"], "left_anti")
+            if batch_id:
+                first, last = firsts.agg(F.min("publish_date"), F.max("publish_date")).first()
+                seen = _emitted(spark, folder).where(
+                    (F.col("batch_id") < batch_id) & F.col("publish_date").between(F.lit(first), F.lit(last)))
+                keys = ["publish_date", "topic", "message_id"]
+                fresh = firsts.join(seen.select(*keys), keys, "left_anti")
             (
                 fresh.withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite")
@@ -227,79 +225,78 @@ def dedupe_stream(stream: DataFrame, folder: str, checkpoint: str, max_pruned_da
         finally:
             firsts.unpersist()
 
-    return run_until_caught_up(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
-
+    return run_until_caught_up(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
 
-def deduped_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).select(*BUS_COLUMNS)
 
+def _emitted(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(BUS_SCHEMA + ", publish_date DATE, batch_id BIGINT").parquet(folder)
 
-def member_records(stream: DataFrame) -> DataFrame:
-    """'user' envelopes with a non-empty name, as directory records."""
-    return stream.where(F.col("topic") == USER).select(
-        decode_utf8("data").alias("name"),
-        parse_int(F.col("attributes").getItem("age")).alias("age"),
-        "publish_time",
-        "message_id",
-    ).where(F.col("name").isNotNull() & (F.col("name") != ""))
 
-
-def latest_per_name(records: DataFrame) -> DataFrame:
-    """One record per name: the latest publish_time, ties to the larger message_id (then the larger age)."""
-    newest = F.max_by(F.struct("age", "publish_time", "message_id"), F.struct("publish_time", "message_id", "age"))
-    return records.groupBy("name").agg(newest.alias("r")).select("name", "r.age", "r.publish_time", "r.message_id")
+def deduped_table(spark: SparkSession, folder: str) -> DataFrame:
+    return _emitted(spark, folder).select(*BUS_COLUMNS)
 
 
-def upsert_members(stream: DataFrame, directory: str, checkpoint: str, buckets: int = 64) -> StreamingQuery:
+def upsert_members(stream: DataFrame, directory: str, checkpoint: str, every: str | None = None,
+                   merge_every: int = 16) -> StreamingQuery:
     """Merge published user records into a directory keyed by name; the latest record wins.
 
-    The directory holds one row per name, stored in ``buckets`` hash buckets
-    of the name. Each micro-batch takes its own winner per name, reads only
-    the buckets it touches, merges, and overwrites just those buckets. The
-    merged rows are checkpointed first, cutting their lineage to the files
-    being replaced. The merge keeps the overall latest record, so a late
-    record older than the current one never replaces it, a redelivery changes
-    nothing, and a retried batch leaves the directory as it was.
+    Each micro-batch lands its winner per name in a folder of its own, and
+    every ``merge_every``-th batch also carries over the whole directory up to
+    then, so readers never look further back than that. Nothing written by an
+    earlier batch is ever changed: a crash loses no member, a retried batch
+    only replaces its own folder, and a late record never displaces a newer one.
     """
-    spark = stream.sparkSession
-    bucket = F.pmod(F.xxhash64("name"), F.lit(buckets)).cast("int")
-
     def land(batch: DataFrame, batch_id: int) -> None:
-        winners = latest_per_name(batch).persist()
-        try:
-            touched = [r[0] for r in winners.select(bucket).distinct().collect()]
-            if not touched:
-                return
-            try:
-                current = spark.read.parquet(directory).where(F.col("bucket").isin(touched)).drop("bucket")
-                merged = latest_per_name(current.unionByName(winners))
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
-                merged = winners
-            merged = merged.withColumn("bucket", bucket).checkpoint()
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(directory)
-            )
-        finally:
-            winners.unpersist()
+        records = latest_per_name(batch)
+        if batch_id and batch_id % merge_every == 0:
+            earlier = member_directory(stream.sparkSession, directory, merge_every, before=batch_id)
+            records = latest_per_name(earlier.unionByName(records))
+        write_batch_folder(records, directory, batch_id)
 
     return run_until_caught_up(
-        member_records(stream).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint))
+        member_records(stream).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
 
 
-def member_directory(spark: SparkSession, directory: str) -> DataFrame:
-    return spark.read.parquet(directory).select("name", "age", "publish_time", "message_id")
+def member_directory(spark: SparkSession, directory: str, merge_every: int = 16, before: int | None = None) -> DataFrame:
+    """One row per name: its latest record over all batches (those ahead of ``before``, if given)."""
+    landed = spark.read.schema(MEMBER_SCHEMA + ", batch_id BIGINT").parquet(directory)
+    if before is None:
+        # The newest batch may still be landing; those ahead of it are complete.
+        before = landed.agg(F.max("batch_id")).first()[0] or 0
+    else:
+        landed = landed.where(F.col("batch_id") < before)
+    merged = max(before - 1, 0) // merge_every * merge_every
+    return latest_per_name(landed.where(F.col("batch_id") >= merged).drop("batch_id"))
 
 
 # Scoring.
 
-def score_posts(stream: DataFrame, model: SentimentModel, table: str, checkpoint: str) -> StreamingQuery:
-    """Score each arriving post with a loaded model and land the scores."""
+def _scored(stream: DataFrame, model: SentimentModel) -> DataFrame:
     posts = stream.where(F.col("topic") == POST).select("message_id", "publish_time", decode_utf8("data").alias("text"))
-    scored = model.predict(posts).select("message_id", "publish_time", "probability", "predicted_label")
-    return run_until_caught_up(scored.writeStream.format("parquet").option("checkpointLocation", checkpoint), table)
+    return model.predict(posts)
 
+
+def score_posts(stream: DataFrame, model: SentimentModel, table: str, checkpoint: str,
+                every: str | None = None) -> StreamingQuery:
+    """Score each arriving post with a loaded model and land the scores."""
+    scored = _scored(stream, model).select("message_id", "publish_time", "probability", "predicted_label")
+    return run_until_caught_up(scored.writeStream.format("parquet").option("checkpointLocation", checkpoint), table, every)
+
+
+def sentiment_intervals(stream: DataFrame, model: SentimentModel, partials: str, checkpoint: str,
+                        every: str | None = None) -> StreamingQuery:
+    """Land per-batch counts of predicted labels per 2-second publish interval; posts without text count 0."""
+    rows = _scored(stream, model).select(
+        floor_to_seconds("publish_time", INTERVAL_SECONDS).alias("interval_start"), "predicted_label")
+    return per_batch_partials(rows, ["interval_start", "predicted_label"],
+                              [F.count("predicted_label").alias("posts")], partials, checkpoint, every)
+
+
+def sentiment_interval_report(spark: SparkSession, partials: str) -> DataFrame:
+    """Posts per interval and predicted label; an interval without any has one row with a null label and 0."""
+    schema = "interval_start TIMESTAMP, predicted_label INT, posts BIGINT"
+    landed = spark.read.schema(schema).parquet(partials)
+    counts = landed.where("posts > 0").groupBy("interval_start", "predicted_label").agg(F.sum("posts").alias("posts"))
+    idle = interval_grid(landed).join(counts, "interval_start", "left_anti")
+    return counts.unionByName(idle.select(
+        "interval_start", F.lit(None).cast("int").alias("predicted_label"), F.lit(0).cast("long").alias("posts")))

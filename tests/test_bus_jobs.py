@@ -89,16 +89,6 @@ def test_search_all_terms(spark, tables, bus):
     assert got == want
 
 
-def test_search_all_terms_by_substring_join(spark, tables):
-    from feedlens.operators.search import search_all_terms
-    from feedlens.sources.tables import read_bus, read_table
-
-    b, terms = read_bus(spark, tables), read_table(spark, tables, "search_terms")
-    inline = {tuple(r) for r in search_all_terms(b, terms).collect()}
-    joined = {tuple(r) for r in search_all_terms(b, terms, inline_limit=0).collect()}
-    assert joined == inline
-
-
 def test_wire_json_round_trip(spark, tables, bus):
     rows = batch.encode_wire_json(spark, tables).collect()
     by_id = Counter()

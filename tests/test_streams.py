@@ -1,9 +1,12 @@
 """Streaming jobs: they agree with batch results, and a restart from the checkpoint adds nothing."""
 
+import glob
 import os
+import shutil
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedlens.plans import batch, streams
@@ -38,6 +41,24 @@ def test_subscriptions_each_receive_their_topic(spark, tables):
         assert counts.get(s.subscription, 0) == bus.where(F.col("topic") == s.topic).count()
 
 
+def test_subscriptions_ignore_uncommitted_files(spark, sf_small):
+    out = run_dir(spark, "test-leftovers")
+    received = streams.subscribe_topic_stream(spark, sf_small, out=out)
+    name, before = received.first().subscription, received.count()
+    # What a crashed task leaves behind: a file that no batch committed.
+    received.drop("subscription").write.mode("append").parquet(f"{out}/left")
+    for part in glob.glob(f"{out}/left/*.parquet"):
+        shutil.copy(part, f"{out}/received/{name}/")
+    assert streams.subscribe_topic_stream(spark, sf_small, out=out).count() == before
+
+
+def test_missing_output_is_an_error(spark, scratch):
+    from feedlens.streaming import jobs
+
+    with pytest.raises(AnalysisException):
+        jobs.deduped_table(spark, f"{scratch}/nothing")
+
+
 def test_interval_search_sums_to_stored_count(spark, tables):
     out = run_dir(spark, "test-intervals")
     report = streams.stream_search_topics(spark, tables, out=out)
@@ -108,7 +129,7 @@ def landed_in_slices(spark, data_root, tmp_path_factory):
 
 
 def test_streams_over_several_batches(spark, landed_in_slices, tmp_path):
-    from feedlens.operators.bus import dedupe_deliveries
+    from feedlens.operators.bus import dedupe_deliveries, latest_per_name, member_records
     from feedlens.sources.tables import BUS_SCHEMA, stream_folder
     from feedlens.streaming import jobs
     from feedlens.functions.text import decode_utf8, word_occurrences
@@ -137,8 +158,11 @@ def test_streams_over_several_batches(spark, landed_in_slices, tmp_path):
     want = bus.where(F.col("topic").isin("post", "message")).groupBy("topic").agg(F.sum(occ).alias("n"))
     assert rows(totals) == rows(want)
 
-    jobs.upsert_members(stream(), f"{out}/directory", f"{out}/directory-ck")
-    assert rows(jobs.member_directory(spark, f"{out}/directory")) == rows(jobs.latest_per_name(jobs.member_records(bus)))
+    members = rows(latest_per_name(member_records(bus)))
+    for merge_every in (1, 2, 16):
+        place = f"{out}/directory-{merge_every}"
+        jobs.upsert_members(stream(), place, f"{place}-ck", merge_every=merge_every)
+        assert rows(jobs.member_directory(spark, place, merge_every)) == members
 
 
 def test_live_search_runs_until_stopped(spark, data_root, tmp_path):
