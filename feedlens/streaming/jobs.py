@@ -159,7 +159,7 @@ def interval_grid(partials: DataFrame) -> DataFrame:
 def interval_report(spark: SparkSession, partials: str, topics: Sequence[str]) -> DataFrame:
     """Sum the partials per topic and interval; every interval between the first and last is present."""
     schema = "topic STRING, interval_start TIMESTAMP, occurrences BIGINT"
-    counts = spark.read.schema(schema).parquet(partials)
+    counts = spark.read.schema(schema).parquet(partials).select("topic", "interval_start", "occurrences")
     zeros = interval_grid(counts).select(
         F.explode(F.array(*map(F.lit, topics))).alias("topic"), "interval_start", F.lit(0).cast("long").alias("occurrences"))
     return counts.unionByName(zeros).groupBy("topic", "interval_start").agg(

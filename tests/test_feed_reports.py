@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.functions.text import decode_utf8
 from feedlens.operators.audience import rank_users
 from feedlens.operators.search import count_from_index, search_all_terms
 from feedlens.operators.sentiment import compare_preparations
@@ -66,15 +67,16 @@ def test_many_terms_and_long_tokens(spark):
     assert got[300, "none"] == got[301, "all"] == 0 and len(got) == 300 * 2 + 3 + 1
 
 
-def test_term_sentiment_counts_messages_once(spark, tables, bus):
-    labels = {r.message_id: r.predicted_label for r in streams.stream_score_posts(spark, tables).collect()}
+def test_term_sentiment_counts_messages_once(spark, tables):
+    published = batch.dedupe_deliveries(spark, tables).where("data IS NOT NULL").withColumn("text", decode_utf8("data"))
+    scored = batch.saved_model(spark, tables).predict(published).collect()
     want = Counter()
-    posts = {r["message_id"]: decode(r["data"]) for r in bus if r["topic"] == "post"}
     for t in load(tables, "search_terms"):
-        if t["word"] and "post" in (t["topics"] or []):
-            want.update((t["term_id"], labels[m]) for m, text in posts.items() if occurrences(text, t["word"]))
-    got = batch.search_term_sentiment(spark, tables).where("topic = 'post'").collect()
-    assert {(r.term_id, r.predicted_label): r.messages for r in got} == want
+        for topic in {"post", "message"}.intersection(t["topics"] or []) if t["word"] else ():
+            want.update((t["term_id"], topic, r.predicted_label) for r in scored
+                        if r.topic == topic and occurrences(r.text, t["word"]))
+    got = batch.search_term_sentiment(spark, tables).collect()
+    assert {tuple(r[:3]): r.messages for r in got} == want
 
 
 def test_delivery_audit(spark, tables, bus):
@@ -102,14 +104,15 @@ def test_age_profile(spark, tables, bus):
     latest, joined = {}, {}
     for r in bus:
         if r["topic"] == "user" and decode(r["data"]):
-            record = r["publish_time"], r["message_id"], parse_int(get(r, "age"))
-            latest[decode(r["data"])] = max(latest.get(decode(r["data"]), record), record, key=lambda x: x[:2])
+            age = parse_int(get(r, "age"))
+            record = r["publish_time"], r["message_id"], age is not None, age or 0
+            latest[decode(r["data"])] = max(latest.get(decode(r["data"]), record), record)
     for m in load(tables, "members"):
         if m["name"] is not None:
             joined[m["name"]] = min(joined.get(m["name"], m["joined_at"]), m["joined_at"])
-    want = Counter((age // 10 * 10 if age is not None and 0 <= age < 80 else None,
+    want = Counter((age // 10 * 10 if known and 0 <= age < 80 else None,
                     joined[name].date().replace(day=1) if name in joined else None)
-                   for name, (_, _, age) in latest.items())
+                   for name, (_, _, known, age) in latest.items())
     assert {(r.age_band, r.join_month): r.users for r in batch.member_age_profile(spark, tables).collect()} == want
 
 
