@@ -81,3 +81,15 @@ def test_sentiment_summaries_count_each_message_once(spark, tables):
     assert batch.sentiment_by_topic_day(spark, tables).agg(F.sum("messages")).first()[0] == len(keys)
     posts = {k for k in keys if k[0] == "post"}
     assert batch.sentiment_by_author(spark, tables).agg(F.sum("posts")).first()[0] == len(posts)
+
+
+def test_older_hash_counts_each_bucket_once(spark, sf_small):
+    from feedlens.functions.hashing import legacy_bucket
+    from feedlens.functions.text import whitespace_tokens
+
+    corpus = spark.read.parquet(f"{sf_small}/labeled_tweets.parquet").where("text IS NOT NULL")
+    tokens = corpus.withColumn("row", F.monotonically_increasing_id()).select(
+        "tweet_id", "row", F.explode(whitespace_tokens("text")).alias("t"))
+    want = Counter((r.tweet_id, r.bucket, float(r["count"])) for r in tokens.groupBy(
+        "row", "tweet_id", legacy_bucket("t").alias("bucket")).count().collect())
+    assert Counter(tuple(r) for r in batch.hashing_tf_legacy(spark, sf_small).collect()) == want
