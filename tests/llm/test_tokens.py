@@ -22,7 +22,7 @@ def ids(text):
 
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.one_of(st.sampled_from(["it's", "don't,", "a.", "...", "É.", "x.,", "<|endoftext|>", "<|ENDOFTEXT|>", "Don'T", "<|endoftext|>.", "9,", "'s.",
-                                           "é,", "́", "ΑΣ", "İ.", "\t", " ", " ", "|>,"]), st.text(max_size=6))),
+                                           "é,", "́", "ΑΣ", "straße", "Façade,", "œuf", "İ.", "\t", " ", " ", "|>,"]), st.text(max_size=6))),
        st.sampled_from([" ", "\n", "  ", ""]))
 def test_word_by_word_equals_whole_text(parts, between):
     text = between.join(parts)
