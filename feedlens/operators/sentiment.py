@@ -20,6 +20,7 @@ classes, never on the data.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -34,7 +35,7 @@ from feedlens.functions.hashing import NUM_FEATURES, hashing_tf, sparse_entries
 from feedlens.functions.text import empty_strings, whitespace_tokens
 from feedlens.operators.corpus import valid_training_rows
 
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 COMPARISON_SCHEMA = ("preparation STRING, label INT, rows BIGINT, predicted BIGINT, correct BIGINT, "
                      "precision DOUBLE, recall DOUBLE")
 
@@ -95,9 +96,14 @@ class SentimentModel:
                 "stop_words": self.stop_words, "word_safe": self.word_safe}
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save, replacing any model at ``path``; errors are raised, never swallowed."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        settings = spark.createDataFrame([(json.dumps(self.settings()),)], "settings STRING")
+        """Save, replacing any model at ``path``; errors are raised, never swallowed.
+
+        The settings are written last and name the pipeline they belong to, so
+        an interrupted save never pairs new weights with old labels.
+        """
+        pipeline = f"pipeline-{uuid.uuid4().hex}"
+        self.pipeline.save(f"{path}/{pipeline}")
+        settings = spark.createDataFrame([(json.dumps({**self.settings(), "pipeline": pipeline}),)], "settings STRING")
         settings.coalesce(1).write.mode("overwrite").text(f"{path}/settings")
 
     @classmethod
@@ -105,7 +111,7 @@ class SentimentModel:
         settings = json.loads(spark.read.text(f"{path}/settings").first()[0])
         if settings.get("version") != FORMAT_VERSION:
             raise ValueError(f"unsupported model format {settings.get('version')!r} at {path}")
-        pipeline = PipelineModel.load(f"{path}/pipeline")
+        pipeline = PipelineModel.load(f"{path}/{settings['pipeline']}")
         return cls(pipeline, settings["labels"], settings["clean"], settings["stop_words"], settings["word_safe"])
 
     def predict(self, df: DataFrame, text_col: str = "text") -> DataFrame:

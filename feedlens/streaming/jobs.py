@@ -68,18 +68,15 @@ def per_batch_partials(stream: DataFrame, keys: Sequence[Column | str], aggs: Se
 
 # Landing and subscribing.
 
-def archive_stream(stream: DataFrame, archive: str, checkpoint: str, every: str | None = None,
-                   files_per_partition: int = 4) -> StreamingQuery:
+def archive_stream(stream: DataFrame, archive: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Land every delivery as it comes, partitioned by topic and UTC publish date (no dedupe).
 
-    Each micro-batch is redistributed by (topic, publish_date) plus a small
-    hash salt before writing, so writes run in parallel and every folder gets
-    at most ``files_per_partition`` files per batch. A topic-day holding a
-    large share of a batch is still split over that many tasks.
+    Each micro-batch is rebalanced by (topic, publish_date) before writing: a
+    small topic-day is written by one task, a large one by as many as its volume
+    needs, so files come out at a useful size either way.
     """
-    salt = F.pmod(F.xxhash64("message_id", "received_at"), F.lit(files_per_partition))
-    rows = stream.select(*BUS_COLUMNS, utc_date("publish_time").alias("publish_date")).repartition(
-        "topic", "publish_date", salt)
+    rows = stream.select(*BUS_COLUMNS, utc_date("publish_time").alias("publish_date")).hint(
+        "rebalance", "topic", "publish_date")
     writer = (
         rows.writeStream.format("parquet")
         .partitionBy("topic", "publish_date")

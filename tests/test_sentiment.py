@@ -59,6 +59,15 @@ def test_save_load_round_trip(spark, tiny, scratch):
     assert [r.raw_prediction for r in scores(loaded, spark, texts)] == [r.raw_prediction for r in scores(model, spark, texts)]
 
 
+def test_interrupted_save_leaves_the_earlier_model(spark, tiny, scratch):
+    SentimentModel.fit(tiny).save(spark, scratch)
+    other = SentimentModel.fit(tiny.withColumn("label", tiny.label + 1))
+    other.settings = lambda: 1 / 0  # fails once the new pipeline is written
+    with pytest.raises(ZeroDivisionError):
+        other.save(spark, scratch)
+    assert SentimentModel.load(spark, scratch).labels == [0, 4]
+
+
 def test_report_matches_formulas(spark, tiny):
     report = {(r.label, r.bucket): r for r in training_report(tiny).collect()}
     docs = {0: 2, 4: 3}

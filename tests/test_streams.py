@@ -32,6 +32,24 @@ def test_archive_keeps_every_delivery_and_restarts_cleanly(spark, tables):
     assert rows(streams.archive_topic_stream(spark, tables, out=out)) == first
 
 
+def test_archive_splits_a_large_day_by_volume(spark, sf_small, scratch):
+    ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(4000).cast("long")))
+    busy_day = spark.read.parquet(f"{sf_small}/bus_messages.parquet").limit(1).withColumn("message_id", ids)
+    busy_day.withColumn("data", F.sha2(F.col("message_id").cast("string"), 256).cast("binary")).repartition(8).write.parquet(
+        f"{scratch}/bus_messages.parquet")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000", "spark.sql.files.maxPartitionBytes": "100000"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, size in small.items():
+            spark.conf.set(name, size)
+        landed = streams.archive_topic_stream(spark, scratch)
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)
+    assert landed.count() == 4000
+    assert len(landed.inputFiles()) == 8
+
+
 def test_subscriptions_each_receive_their_topic(spark, tables):
     got = streams.subscribe_topic_stream(spark, tables)
     bus = spark.read.parquet(os.path.join(tables, "bus_messages.parquet"))
