@@ -3,7 +3,8 @@
 Labelled pages give each host a share of poor pages. Small hosts prove little,
 so their share is shrunk towards that of their registered domain, which is
 itself shrunk towards that of its suffix, and that towards the whole corpus:
-each level's beta posterior mean is the next level's beta prior. A page is
+each level's beta posterior mean is the next level's beta prior. A host without
+labelled pages has the share of the nearest level that has some. A page is
 blocked when even the lower posterior bound of its host's share is too high.
 """
 
@@ -53,19 +54,21 @@ def _levels(host: Column) -> dict[str, Column]:
 
 
 def host_reputation(labelled: DataFrame, path: str, z: float = 1.645) -> DataFrame:
-    """Posterior share of poor pages per host of ``labelled`` (``host``, ``poor`` 0 or 1).
-
-    Returns host, pages, share and floor, the mean less ``z`` posterior standard
-    deviations. How strongly a level pulls towards its parent is estimated from
-    how much more its shares vary than chance would make them. Rows with a null
-    host or outcome are ignored. The counts per host go to ``path``.
+    """Posterior share of poor pages per host of ``labelled`` (``host``, ``poor`` 0, 1 or null if unknown).
+
+    Returns host, pages (with a known outcome), share and floor, the mean less
+    ``z`` posterior standard deviations. How strongly a level pulls towards its
+    parent is estimated from how much more its shares vary than chance would
+    make them. A host without known outcomes takes its parent's share; its
+    deviation adds how much hosts vary to how uncertain the parent is. Rows with
+    a null host are ignored. The counts per host go to ``path``.
     """
-    known = labelled.where(F.col("host").isNotNull() & F.col("poor").isNotNull())
-    counts = known.groupBy("host").agg(F.count("*").alias("pages"), F.sum("poor").alias("bad"))
+    counts = labelled.where(F.col("host").isNotNull()).groupBy("host").agg(
+        F.count("poor").alias("pages"), F.coalesce(F.sum("poor"), F.lit(0)).alias("bad"))
     counts = write_table(counts.select("pages", "bad", *(c.alias(k) for k, c in _levels(F.col("host")).items())), path)
     # One false and one true page keep every share strictly between 0 and 1.
-    parents = counts.agg(((F.coalesce(F.sum("bad"), F.lit(0)) + 1) / (F.coalesce(F.sum("pages"), F.lit(0)) + 2))
-                         .alias("prior"))
+    bad, pages = (F.coalesce(F.sum(c), F.lit(0)) for c in ("bad", "pages"))
+    parents = counts.agg(((bad + 1) / (pages + 2)).alias("prior"), (pages + 3).cast("double").alias("prior_evidence"))
     groups = None
     for depth, level in enumerate(LEVELS):
         keys = list(LEVELS[: depth + 1])
@@ -74,13 +77,17 @@ def host_reputation(labelled: DataFrame, path: str, z: float = 1.645) -> DataFra
         excess = (F.sum((F.col("bad") - F.col("pages") * F.col("prior")) ** 2
                         / (F.col("pages") * F.col("prior") * (1 - F.col("prior")))) - F.count("*"))
         spare = F.sum("pages") - F.count("*")
-        spread = joined.agg(F.greatest(F.lit(0.001), F.least(F.lit(0.5), F.coalesce(
+        spread = joined.where("pages > 0").agg(F.greatest(F.lit(0.001), F.least(F.lit(0.5), F.coalesce(
             excess / F.when(spare > 0, spare), F.lit(0.5)))).alias("spread"))
         groups = joined.join(F.broadcast(spread)).withColumn("strength", 1 / F.col("spread") - 1)
         share = (F.col("bad") + F.col("strength") * F.col("prior")) / (F.col("pages") + F.col("strength"))
-        groups = groups.select(*keys, "pages", share.alias("share"), (F.col("pages") + F.col("strength")).alias("weight"))
-        parents = groups.select(*keys, F.col("share").alias("prior"))
-    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
+        # The variance of a share is share * (1 - share) / evidence.
+        evidence = F.col("pages") + F.col("strength") + 1
+        inherited = 1 / (1 - (1 - 1 / F.col("prior_evidence")) * (1 - 1 / evidence))
+        groups = groups.select(*keys, "pages", share.alias("share"),
+                               F.when(F.col("pages") > 0, evidence).otherwise(inherited).alias("evidence"))
+        parents = groups.select(*keys, F.col("share").alias("prior"), F.col("evidence").alias("prior_evidence"))
+    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("evidence"))
     return groups.select("host", "pages", "share", (F.col("share") - z * deviation).alias("floor"))
 
 
@@ -88,18 +95,19 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule], work_path
     """Allow or block every row of ``pages`` (``page_id``, ``url``).
 
     ``labels`` (``page_id``, ``poor``) holds the outcomes of some pages. Returns
-    page_id, host, path, rule, verdict and the host's reputation (share, floor;
-    null for hosts without labelled pages, which are allowed). The longest
-    fitting rule wins over the reputation. Work tables go to ``work_path``.
+    page_id, host, path, rule, verdict and the host's reputation (share, floor),
+    which hosts without labelled pages take from their domain, suffix or the
+    whole corpus. The longest fitting rule wins over the reputation. Work tables
+    go to ``work_path``.
 
-    A null or malformed url has an empty host and path and is allowed. Repeated
+    A null or malformed url has an empty host and path, no reputation, and is allowed. Repeated
     rows are judged alike; a page labelled more than once counts once, as poor
     if any label says so. Other columns are ignored.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     outcomes = labels.groupBy("page_id").agg(F.max("poor").alias("poor"))
-    known = parsed.where(F.col("host") != "").dropDuplicates(["page_id", "host"]).join(outcomes, "page_id")
-    judged = parsed.join(host_reputation(known, f"{work_path}/hosts").drop("pages"), "host", "left")
+    hosts = parsed.where(F.col("host") != "").dropDuplicates(["page_id", "host"]).join(outcomes, "page_id", "left")
+    judged = parsed.join(host_reputation(hosts, f"{work_path}/hosts").drop("pages"), "host", "left")
     longest_first = sorted(rules, key=lambda r: (-len(r.text), r.text))
     host, path = F.col("host"), F.col("path")
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("floor") > most_poor, "block").otherwise("allow")
