@@ -1,12 +1,13 @@
 """Quality rules whose cutoffs provably spare good documents.
 
 Each rule scores a document; scores above the rule's cutoff reject it. People
-have labelled some documents, and the good ones among them show how often a
-cutoff would reject wrongly. A cutoff is used only where an exact binomial test
-shows, per stratum (language), that the share of good documents it rejects is
-below a limit. All cutoffs tried count as tests (Bonferroni), so the guarantee
-holds for all strata at once. A stratum with too few labels rejects nothing by
-these rules.
+have labelled some documents, and the good ones among them show how often
+cutoffs would reject wrongly. Per stratum (language), the cutoffs of all rules
+are tightened together in a fixed order for as long as an exact binomial test
+shows that the share of good documents they reject is below a limit. As the
+first failure ends the tightening, only the strata count as several tests
+(Bonferroni), and the guarantee holds for all of them at once. A stratum with
+too few labels rejects nothing by these rules.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ RULES: dict[str, tuple[str, list[float]]] = {
     "repeated_words": ("n_repeat_words / greatest(n_words, 1)", [0.1, 0.15, 0.2, 0.3, 0.4]),
     "word_length": ("word_chars / greatest(n_words, 1)", [8.0, 10.0, 12.0, 15.0, 20.0]),
 }
+# The order in which cutoffs are tightened: every rule's laxest first, then every rule's next.
+STEPS = [(rule, cut) for _, rule, cut in sorted(
+    ((i, rule, cut) for rule, (_, cuts) in RULES.items() for i, cut in enumerate(sorted(cuts, reverse=True))),
+    key=lambda step: step[0])]
 
 
 def repeated_words(tokens: Column) -> Column:
@@ -86,33 +91,29 @@ def log_binomial_tail(errors: Column, trials: Column, rate: float) -> Column:
 
 
 def safe_cutoffs(good: DataFrame, risk: float = 0.01, doubt: float = 0.05) -> DataFrame:
-    """The strictest safe cutoff per stratum and rule, as one row (stratum, <rule>_cutoff ...) per stratum.
+    """The strictest safe cutoffs per stratum, as one row (stratum, <rule>_cutoff ...) per stratum.
 
     ``good`` holds ``stratum`` and the rules' scores of labelled good documents.
     With confidence 1 - ``doubt``, the rules together reject at most ``risk`` of
-    a stratum's good documents. A cutoff is null where none is safe.
+    a stratum's good documents. A cutoff is null where none of its rule is safe;
+    strata without any safe cutoff are left out.
     """
-    def cuts_passed(rule: str, cuts: list[float]) -> Column:
-        return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: F.col(rule) > cut))
-
-    levels = F.array(*(F.struct(F.lit(rule).alias("rule"), cuts_passed(rule, cuts).alias("level"))
-                       for rule, (_, cuts) in RULES.items()))
-    passed = good.select("stratum", F.explode(levels).alias("x")).groupBy("stratum", "x.rule", "x.level").agg(
-        F.count("*").alias("n"))
-    grid = F.array(*(F.struct(F.lit(rule).alias("of"), F.lit(i + 1).alias("at"), F.lit(cut).alias("cutoff"))
-                     for rule, (_, cuts) in RULES.items() for i, cut in enumerate(cuts)))
-    tried = (passed.select("*", F.explode(F.filter(grid, lambda g: g["of"] == F.col("rule"))).alias("g"))
-             .groupBy("stratum", "rule", "g.cutoff")
-             .agg(F.sum("n").alias("trials"), F.sum(F.when(F.col("level") >= F.col("g.at"), F.col("n")).otherwise(0)).alias("errors")))
-    share = risk / len(RULES)
-    strata = good.agg(F.count_distinct(F.coalesce("stratum", F.lit(""))).alias("strata"))  # one row
-    tests = sum(len(cuts) for _, cuts in RULES.values()) * F.col("strata")
-    hopeless = F.col("errors") >= F.col("trials") * share
-    safe = ~hopeless & (F.when(hopeless, 0.0).otherwise(log_binomial_tail(F.col("errors"), F.col("trials"), share))
-                        <= F.log(F.lit(doubt) / tests))
-    usable = tried.join(F.broadcast(strata)).where(safe)
-    return usable.groupBy("stratum").agg(*(F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"{rule}_cutoff")
-                                           for rule in RULES))
+    rejected_at = F.least(*(F.when(F.col(rule) > cut, i) for i, (rule, cut) in enumerate(STEPS)))
+    errors = F.array(*(F.count_if(F.col("rejected_at") <= i) for i in range(len(STEPS))))
+    tried = good.select("stratum", rejected_at.alias("rejected_at")).groupBy("stratum").agg(
+        F.count("*").alias("trials"), errors.alias("errors"))
+    strata = tried.agg(F.count("*").alias("strata"))  # one row
+
+    def unsafe(wrong: Column) -> Column:
+        tail = log_binomial_tail(wrong, F.col("trials"), risk)
+        return F.when(wrong >= F.col("trials") * risk, True).otherwise(tail > F.log(F.lit(doubt) / F.col("strata")))
+
+    first_unsafe = F.array_position(F.transform("errors", unsafe), True)  # from 1; 0 if all are safe
+    steps = F.when(first_unsafe == 0, len(STEPS)).otherwise(first_unsafe - 1)
+    passed = tried.join(F.broadcast(strata)).select("stratum", steps.alias("steps")).where("steps > 0")
+    return passed.select("stratum", *(
+        F.least(*(F.when(F.col("steps") > i, cut) for i, (of, cut) in enumerate(STEPS) if of == rule)).alias(f"{rule}_cutoff")
+        for rule in RULES))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, path: str, carry: list[str] | None = None,
