@@ -60,48 +60,64 @@ def curve_index(axes: list[Column], bits: int = BITS) -> Column:
 
 
 def _ranks(rows: DataFrame, column: str, bits: int) -> DataFrame:
-    """Each distinct value of ``column`` with a grid coordinate that keeps the values' order.
+    """One row: where each grid coordinate of ``column`` starts, as an array ``<column>_starts`` of (value, rank).
 
-    Coordinates are spread by row counts, so a frequent value gets a wide range.
-    Works on one row per distinct value.
+    Coordinates keep the order of values, nulls last, and are spread by row
+    counts, so a frequent value gets a wide range. Works on one row per distinct
+    value; the array has at most ``2**bits`` + 1 entries.
     """
     counts = rows.groupBy(column).agg(F.count("*").alias("n"))
     below = Window.orderBy(F.col(column).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     share = F.coalesce(F.sum("n").over(below), F.lit(0)) / F.sum("n").over(Window.partitionBy())
-    return counts.select(F.col(column).alias(f"{column}_value"), F.floor(share * (1 << bits)).alias(f"{column}_rank"))
+    ranks = counts.select(F.col(column).alias("value"), F.floor(share * (1 << bits)).alias("rank"))
+    starts = ranks.groupBy("rank", F.col("value").isNull()).agg(F.min("value").alias("value"))
+    return starts.agg(F.collect_list(F.struct("value", "rank")).alias(f"{column}_starts"))
 
 
-def assign_shards(docs: DataFrame, path: str, shards: int = 40, bits: int = BITS) -> DataFrame:
-    """A shard for every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``), cut from the curve.
+def _rank(column: str) -> Column:
+    value = F.col(column)
+    reached = F.filter(f"{column}_starts", lambda s: F.when(value.isNull(), s["value"].isNull())
+                       .otherwise(F.coalesce(s["value"] <= value, F.lit(False))))
+    return F.array_max(F.transform(reached, lambda s: s["rank"]))
 
-    Returns doc_id, lang, source, size, text_crc32, cell (place on the curve),
-    shard (0 to ``shards`` - 1) and slot (place in the shard, from 0). Shards
-    differ by at most one row. Work tables go to ``path``.
+
+def text_size(text: Column) -> Column:
+    """Bytes of a text and its header of 16 bytes."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 16).cast("long")
+
+
+def text_checksum(text: Column) -> Column:
+    return F.crc32(F.coalesce(text, F.lit("")))
+
+
+def write_shards(docs: DataFrame, path: str, shards: int = 40, bits: int = BITS) -> DataFrame:
+    """Write every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``) to a shard, cut from the curve.
+
+    Shard k is the folder ``shards/shard=k`` under ``path``, k from 0 to
+    ``shards`` - 1. Its files hold all columns of ``docs``, size, cell (place on
+    the curve) and slot (place in the shard, from 0), in slot order. Returns the
+    written shards, read back. Shards differ by at most one row. The sorted
+    documents go to ``path`` too.
 
     A null text has size 16 and checksum 0. Null languages and sources sort
     last. Rows with equal metadata lie side by side, equal texts next to each
-    other; repeated rows each get a slot. Fewer rows than shards leave some
-    shards empty, an empty table gives no rows. Other columns are ignored.
+    other; repeated rows and rows without an id each get a slot. Fewer rows than
+    shards leave some shards empty, an empty table gives no rows. ``docs`` must
+    not have columns named size, cell, slot or shard.
     """
-    rows = docs.select("doc_id", "lang", "source",
-                       (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
-                       F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), "doc_id", "lang", "source",
+                       text_size(F.col("text")).alias("size"), text_checksum(F.col("text")).alias("text_crc32"))
     top = (1 << bits) - 1
     # Quarter powers of two, so that the grid suits sizes from a few bytes to many megabytes.
     size_rank = F.least(F.floor((F.log2("size") - 4) * 4), F.lit(top)).cast("long")
     for column in ("source", "lang"):
-        ranks = _ranks(rows, column, bits)
-        rows = rows.join(ranks, F.col(column).eqNullSafe(F.col(f"{column}_value")), "left").drop(f"{column}_value")
-    cells = rows.withColumn("cell", curve_index([F.col("source_rank"), F.col("lang_rank"), size_rank], bits))
+        rows = rows.join(F.broadcast(_ranks(docs, column, bits)))  # one row, so the texts stay where they are
+    cells = rows.withColumn("cell", curve_index([_rank("source"), _rank("lang"), size_rank], bits))
     order = [F.col("cell"), F.col("source"), F.col("lang"), F.col("text_crc32"), F.col("size"), F.col("doc_id")]
-    placed = numbered(cells.drop("source_rank", "lang_rank"), order, f"{path}/sorted")
-    placed = placed.withColumn("shard", F.expr(f"position * {shards} div total"))
+    placed = numbered(cells.drop("source_starts", "lang_starts"), order, f"{path}/sorted")
+    placed = placed.withColumn("shard", F.expr(f"position * {shards} div total").cast("int"))
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    return placed.select("doc_id", "lang", "source", "size", "text_crc32", "cell",
-                         F.col("shard").cast("int"), (F.col("position") - first).alias("slot"))
-
-
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write ``docs`` (unique ``doc_id``) as one folder per shard, in slot order."""
-    placed = docs.join(assigned.select("doc_id", "shard", "slot"), "doc_id")
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    full = placed.select("doc.*", "size", "cell", (F.col("position") - first).alias("slot"), "shard")
+    # Sorted rows of a shard already lie together, so each task writes few files and nothing is exchanged again.
+    full.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(f"{path}/shards")
+    return docs.sparkSession.read.schema(full.schema).parquet(f"{path}/shards")

@@ -57,10 +57,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard of each document along a Hilbert curve over source, language and size."""
-    placed = hilbert.assign_shards(read_table(spark, tables_dir, "documents"), run_dir(spark, "sharded_documents"))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "cell")
+    """Write all documents to shards along a Hilbert curve over source, language and size, and list what these hold."""
+    written = hilbert.write_shards(read_table(spark, tables_dir, "documents"), run_dir(spark, "sharded_documents"))
+    return written.select("doc_id", hilbert.text_size(F.col("text")).alias("size"),
+                          hilbert.text_checksum(F.col("text")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"), "cell")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

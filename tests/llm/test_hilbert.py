@@ -1,9 +1,10 @@
+import glob
 import zlib
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from feedlens.llm.hilbert import assign_shards, curve_index, write_shards
+from feedlens.llm.hilbert import curve_index, text_checksum, write_shards
 
 
 def test_neighbours_on_the_curve_touch(spark):
@@ -15,7 +16,9 @@ def test_neighbours_on_the_curve_touch(spark):
 
 
 def check(docs, path, shards):
-    rows, texts = assign_shards(docs, path, shards).collect(), docs.collect()
+    written = write_shards(docs, path, shards)
+    rows, texts = written.withColumn("text_crc32", text_checksum(F.col("text"))).collect(), docs.collect()
+    assert Counter(tuple(r[c] for c in docs.columns) for r in rows) == Counter(map(tuple, texts))
     assert Counter((r.doc_id, r["size"], r.text_crc32) for r in rows) == Counter(
         (d.doc_id, len((d.text or "").encode()) + 16, zlib.crc32((d.text or "").encode())) for d in texts)
     slots = defaultdict(list)
@@ -32,8 +35,10 @@ def test_shards_are_even_and_prunable(spark, sf_mid, scratch):
     rows = check(docs, f"{scratch}/a", 40)
     shards_with = lambda column: sum(len({r.shard for r in rows if r[column] == v}) for v in {r[column] for r in rows})
     assert shards_with("source") < 20 * 12  # each of 20 sources lies in a few of the 40 shards
-    write_shards(docs, spark.createDataFrame(rows), f"{scratch}/b")
-    assert spark.read.parquet(f"{scratch}/b").where("shard = 3").count() == 25
+    assert spark.read.parquet(f"{scratch}/a/shards").where("shard = 3").count() == 25
+    for file in glob.glob(f"{scratch}/a/shards/shard=*/*.parquet"):
+        slots = [r.slot for r in spark.read.parquet(file).select("slot").collect()]
+        assert slots == sorted(slots)
 
 
 def test_odd_documents(odd_docs, no_docs, scratch):
