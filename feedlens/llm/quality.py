@@ -35,7 +35,8 @@ def repeated_words(tokens: Column) -> Column:
     """How many words lie in three-word windows that occur at least twice in ``tokens``.
 
     Each window's hash carries its position in the low bits, so one sort brings
-    equal windows together without losing their places.
+    equal windows together without losing their places. Where hashes agree, the
+    words themselves are compared.
     """
     def count(w: Column, low: Column) -> Column:
         def window(i: Column) -> Column:
@@ -45,9 +46,19 @@ def repeated_words(tokens: Column) -> Column:
         def key(x: Column) -> Column:
             return x.bitwiseAND(F.bitwise_not(low))
 
+        def same(x: Column, y: Column) -> Column:
+            i, j = (mark.bitwiseAND(low).cast("int") for mark in (x, y))
+            return (F.get(w, i) == F.get(w, j)) & (F.get(w, i + 1) == F.get(w, j + 1)) & (F.get(w, i + 2) == F.get(w, j + 2))
+
+        def repeated(marked: Column, x: Column, i: Column) -> Column:
+            beside = [F.get(marked, i + 1), F.get(marked, i - 1)]
+            alike = [F.coalesce(key(x) == key(y), F.lit(False)) for y in beside]
+            # Other windows with the same hash may lie between two equal ones; this is rare.
+            apart = F.exists(marked, lambda y: (y != x) & (key(x) == key(y)) & same(x, y))
+            return (alike[0] | alike[1]) & ((alike[0] & same(x, beside[0])) | (alike[1] & same(x, beside[1])) | apart)
+
         def repeats(marked: Column) -> Column:
-            return F.filter(marked, lambda x, i: (key(x) == key(F.get(marked, i + 1)))
-                            | ((i > 0) & (key(x) == key(F.get(marked, i - 1)))))
+            return F.filter(marked, lambda x, i: repeated(marked, x, i))
 
         def covered(at: Column) -> Column:
             reach = F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3))))
