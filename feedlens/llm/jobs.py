@@ -3,8 +3,8 @@
 Each job reads whole tables from ``<tables_dir>/<name>.parquet`` and returns a
 DataFrame. Work tables, archives and token files go to a fresh folder under the
 shared folder named by ``spark.checkpoint.dir``. Jobs that tokenize use the
-tokenizer file ``word_bpe_49k.json`` in the folder named by the environment
-variable ``TOKENIZER_DIR``, which every machine must have.
+files ``word_bpe_49k.json`` and ``byte_bpe_multi_50k.tiktoken`` in the folder
+named by the environment variable ``TOKENIZER_DIR``, which every machine must have.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import hilbert, line_dedup, mixing, packing, quality, simhash, token_store, url_reputation, vector_search, warc
+from feedlens.llm import (byte_bpe, fill_middle, hilbert, line_dedup, mixing, packing, quality, simhash, token_store,
+                          url_reputation, vector_search, warc, whitening)
 from feedlens.plans.workspace import run_dir
 from feedlens.sources.tables import read_table
 
@@ -31,6 +32,10 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def ranks_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every embedding whose id is divisible by 20."""
     return vector_search.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
@@ -104,3 +109,33 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("poor"))
     return url_reputation.judge_urls(read_table(spark, tables_dir, "pages"), labels, URL_RULES,
                                      run_dir(spark, "judged_urls"))
+
+
+def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with byte-level BPE, decode them again, and report checksums of both."""
+    encoded = byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), ranks_path())
+    decimals = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimals, 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.decoded(F.col("ids"), ranks_path()), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whitened embeddings, one row per vector and component, with the quality of the fit."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    schema = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+              "identity_error double")
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], schema)
+    share = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    rows = model.whiten(vectors).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(share, F.col("place")).alias("explained"),
+                       F.lit(model.identity_error(vectors)).alias("identity_error"))
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training, restore them, and report checksums of both."""
+    moved = fill_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return moved.select("doc.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
