@@ -83,9 +83,7 @@ def stream_search_batch_counts(spark: SparkSession, tables_dir: str, word: str =
     out = out or run_dir(spark, "stream_search_batch_counts")
     stream = stream_table(spark, tables_dir, "bus_messages", BUS_SCHEMA, max_files_per_trigger=1)
     jobs.batch_search_counts(stream, word, list(FEED_TOPICS), f"{out}/batches", f"{out}/checkpoint")
-    schema = "messages BIGINT, occurrences BIGINT, batch_id BIGINT"
-    batches = spark.read.schema(schema).parquet(f"{out}/batches")
-    return batches.select("batch_id", "messages", "occurrences")
+    return jobs.batch_search_report(spark, f"{out}/batches")
 
 
 def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

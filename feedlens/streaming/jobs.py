@@ -5,16 +5,15 @@ checkpointed sink and can be stopped and restarted: the checkpoint records
 which files each micro-batch consumed, so a restart resumes where the last
 committed batch ended and never repeats a row.
 
-Counts per interval are exact and never cumulative: each micro-batch writes
-its own partial counts under ``batch_id=<n>`` (overwriting that folder if the
-batch is retried), and the report sums the partials. This needs no state store
-and no watermark, so a delivery that arrives days late still counts in the
-interval it was published in.
+Counts per interval are exact and never cumulative: each micro-batch lands its
+own partial counts, older ones are merged level by level, and the report sums
+the partials. This needs no state store and no watermark, so a delivery that
+arrives days late still counts in the interval it was published in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +27,7 @@ from feedlens.operators.bus import dedupe_deliveries, latest_per_name, member_re
 from feedlens.operators.search import FEED_TOPICS
 from feedlens.operators.sentiment import SentimentModel
 from feedlens.sources.tables import BUS_COLUMNS, BUS_SCHEMA
+from feedlens.streaming.results import LevelledResults, add_up, landed_results
 
 # The search reports per 2-second interval of publish time.
 INTERVAL_SECONDS = 2
@@ -51,21 +51,23 @@ def run_until_caught_up(writer: DataStreamWriter, path: str | None = None,
     return query
 
 
-def write_batch_folder(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder; a retried batch replaces its earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-
-
-def per_batch_partials(stream: DataFrame, keys: Sequence[Column | str], aggs: Sequence[Column],
-                       folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Aggregate each micro-batch on its own and land its partial results under ``batch_id=<n>``."""
+def land_results(stream: DataFrame, result: Callable[[DataFrame, int], DataFrame], merge: Callable[[DataFrame], DataFrame],
+                 folder: str, checkpoint: str, every: str | None = None, fan: int = 8) -> StreamingQuery:
+    """Land ``result(batch, batch_id)`` of each micro-batch; ``merge`` combines those of several batches."""
+    results = LevelledResults(stream.sparkSession, folder, merge, fan)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch.groupBy(*keys).agg(*aggs), folder, batch_id)
+        results.land(result(batch, batch_id), batch_id)
 
     return run_until_caught_up(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
 
 
+def per_batch_partials(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
+                       folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Aggregate each micro-batch on its own and land its partial results, all of which can be summed."""
+    return land_results(stream, lambda batch, _: batch.groupBy(*keys).agg(*aggs), add_up(*keys), folder, checkpoint, every)
+
+
 # Landing and subscribing.
 
 def archive_stream(stream: DataFrame, archive: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -156,7 +158,7 @@ def interval_grid(partials: DataFrame) -> DataFrame:
 def interval_report(spark: SparkSession, partials: str, topics: Sequence[str]) -> DataFrame:
     """Sum the partials per topic and interval; every interval between the first and last is present."""
     schema = "topic STRING, interval_start TIMESTAMP, occurrences BIGINT"
-    counts = spark.read.schema(schema).parquet(partials).select("topic", "interval_start", "occurrences")
+    counts = landed_results(spark, partials, schema)
     zeros = interval_grid(counts).select(
         F.explode(F.array(*map(F.lit, topics))).alias("topic"), "interval_start", F.lit(0).cast("long").alias("occurrences"))
     return counts.unionByName(zeros).groupBy("topic", "interval_start").agg(
@@ -169,12 +171,15 @@ def batch_search_counts(stream: DataFrame, word: str, topics: Sequence[str], fol
     occ = word_occurrences(decode_utf8("data"), word)
     rows = stream.where(F.col("topic").isin(list(topics))).select(occ.alias("occ"))
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.agg(
-            F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("occ"), F.lit(0)).cast("long").alias("occurrences"))
-        write_batch_folder(counts, folder, batch_id)
+    def count(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.count(F.lit(1)).alias("messages"),
+                         F.coalesce(F.sum("occ"), F.lit(0)).cast("long").alias("occurrences"))
+
+    return land_results(rows, count, lambda counts: counts, folder, checkpoint, every)
+
 
-    return run_until_caught_up(rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
+def batch_search_report(spark: SparkSession, folder: str) -> DataFrame:
+    return landed_results(spark, folder, "batch_id BIGINT, messages BIGINT, occurrences BIGINT")
 
 
 def topic_minute_partials(stream: DataFrame, partials: str, checkpoint: str,
@@ -187,7 +192,7 @@ def topic_minute_partials(stream: DataFrame, partials: str, checkpoint: str,
 
 def topic_minute_report(spark: SparkSession, partials: str) -> DataFrame:
     schema = "topic STRING, minute TIMESTAMP, deliveries BIGINT"
-    return spark.read.schema(schema).parquet(partials).groupBy("topic", "minute").agg(
+    return landed_results(spark, partials, schema).groupBy("topic", "minute").agg(
         F.sum("deliveries").cast("long").alias("deliveries"))
 
 
@@ -234,36 +239,20 @@ def deduped_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_members(stream: DataFrame, directory: str, checkpoint: str, every: str | None = None,
-                   merge_every: int = 16) -> StreamingQuery:
+                   fan: int = 8) -> StreamingQuery:
     """Merge published user records into a directory keyed by name; the latest record wins.
 
-    Each micro-batch lands its winner per name in a folder of its own, and
-    every ``merge_every``-th batch also carries over the whole directory up to
-    then, so readers never look further back than that. Nothing written by an
-    earlier batch is ever changed: a crash loses no member, a retried batch
-    only replaces its own folder, and a late record never displaces a newer one.
+    Each micro-batch lands its winner per name, and winners of several batches
+    are merged as time goes on, so a late record never displaces a newer one
+    and a crash loses no member.
     """
-    def land(batch: DataFrame, batch_id: int) -> None:
-        records = latest_per_name(batch)
-        if batch_id and batch_id % merge_every == 0:
-            earlier = member_directory(stream.sparkSession, directory, merge_every, before=batch_id)
-            records = latest_per_name(earlier.unionByName(records))
-        write_batch_folder(records, directory, batch_id)
-
-    return run_until_caught_up(
-        member_records(stream).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
+    return land_results(member_records(stream), lambda batch, _: latest_per_name(batch), latest_per_name,
+                        directory, checkpoint, every, fan)
 
 
-def member_directory(spark: SparkSession, directory: str, merge_every: int = 16, before: int | None = None) -> DataFrame:
-    """One row per name: its latest record over all batches (those ahead of ``before``, if given)."""
-    landed = spark.read.schema(MEMBER_SCHEMA + ", batch_id BIGINT").parquet(directory)
-    if before is None:
-        # The newest batch may still be landing; those ahead of it are complete.
-        before = landed.agg(F.max("batch_id")).first()[0] or 0
-    else:
-        landed = landed.where(F.col("batch_id") < before)
-    merged = max(before - 1, 0) // merge_every * merge_every
-    return latest_per_name(landed.where(F.col("batch_id") >= merged).drop("batch_id"))
+def member_directory(spark: SparkSession, directory: str) -> DataFrame:
+    """One row per name: its latest record over all batches."""
+    return latest_per_name(landed_results(spark, directory, MEMBER_SCHEMA))
 
 
 # Scoring.
@@ -292,7 +281,7 @@ def sentiment_intervals(stream: DataFrame, model: SentimentModel, partials: str,
 def sentiment_interval_report(spark: SparkSession, partials: str) -> DataFrame:
     """Posts per interval and predicted label; an interval without any has one row with a null label and 0."""
     schema = "interval_start TIMESTAMP, predicted_label INT, posts BIGINT"
-    landed = spark.read.schema(schema).parquet(partials)
+    landed = landed_results(spark, partials, schema)
     counts = landed.where("posts > 0").groupBy("interval_start", "predicted_label").agg(F.sum("posts").alias("posts"))
     idle = interval_grid(landed).join(counts, "interval_start", "left_anti")
     return counts.unionByName(idle.select(

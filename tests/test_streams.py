@@ -163,7 +163,7 @@ def test_streams_over_several_batches(spark, landed_in_slices, tmp_path):
     assert rows(jobs.deduped_table(spark, f"{out}/dedupe")) == rows(dedupe_deliveries(bus))
 
     jobs.batch_search_counts(stream(), "the", ["post", "message"], f"{out}/batches", f"{out}/batches-ck")
-    per_batch = sorted((r.batch_id, r.occurrences) for r in spark.read.parquet(f"{out}/batches").collect())
+    per_batch = sorted((r.batch_id, r.occurrences) for r in jobs.batch_search_report(spark, f"{out}/batches").collect())
     occ = word_occurrences(decode_utf8("data"), "the")
     per_slice = sorted((r.slice - 1, r.n) for r in sliced.where(F.col("topic").isin("post", "message"))
                        .groupBy("slice").agg(F.sum(occ).alias("n")).collect())
@@ -177,10 +177,10 @@ def test_streams_over_several_batches(spark, landed_in_slices, tmp_path):
     assert rows(totals) == rows(want)
 
     members = rows(latest_per_name(member_records(bus)))
-    for merge_every in (1, 2, 16):
-        place = f"{out}/directory-{merge_every}"
-        jobs.upsert_members(stream(), place, f"{place}-ck", merge_every=merge_every)
-        assert rows(jobs.member_directory(spark, place, merge_every)) == members
+    for fan in (2, 3, 8):
+        place = f"{out}/directory-{fan}"
+        jobs.upsert_members(stream(), place, f"{place}-ck", fan=fan)
+        assert rows(jobs.member_directory(spark, place)) == members
 
 
 def test_live_search_runs_until_stopped(spark, data_root, tmp_path):
