@@ -77,7 +77,7 @@ def envelope_problems(topic=None, data=None, attrs=None):
     topic = F.col("topic") if topic is None else topic
     data = F.col("data") if data is None else data
     attrs = F.col("attributes") if attrs is None else attrs
-    known = topic.isin(list(TOPICS))
+    known = F.coalesce(topic.isin(list(TOPICS)), F.lit(False))
     missing = F.lit(False)
     for t, keys in REQUIRED_ATTRIBUTES.items():
         lacks = F.lit(False)

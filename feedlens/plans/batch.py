@@ -31,7 +31,7 @@ from feedlens.operators.sentiment import (
 )
 from feedlens.plans.workspace import read_checked, run_dir, work_root, write_checked, write_table
 from feedlens.sources.csv_lines import CORPUS_COLUMNS, check_csv_records, read_corpus_files, read_word_file
-from feedlens.sources.tables import read_bus, read_table, read_word_list, table_path
+from feedlens.sources.tables import read_bus, read_table, read_word_list, table_path, topic_key
 from feedlens.sources.transport import FolderTransport
 
 # The word the feed searches for when none is given.
@@ -138,9 +138,9 @@ def validate_bus_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both come from one pass: ``<run>/checked/status=valid`` (by topic) and
     ``<run>/checked/status=quarantine``. Returns the quarantine.
     """
-    checked = bus_ops.check_envelopes(read_bus(spark, tables_dir))
+    checked = bus_ops.check_envelopes(read_bus(spark, tables_dir)).withColumn("topic_key", topic_key(F.col("topic")))
     path = write_checked(checked, run_dir(spark, "validate_bus_envelopes") + "/checked",
-                         F.size("reasons") == 0, partition_by=["topic"])
+                         F.size("reasons") == 0, partition_by=["topic_key"])
     schema = checked.schema.add("status", "string")
     return read_checked(spark, path, schema, "quarantine").select("message_id", "topic", "received_at", "reasons")
 

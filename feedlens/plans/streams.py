@@ -19,11 +19,9 @@ from feedlens.functions.text import check_search_word
 from feedlens.operators.sentiment import SentimentModel
 from feedlens.plans.batch import DEFAULT_WORD, saved_model, write_table
 from feedlens.plans.workspace import run_dir
-from feedlens.sources.tables import BUS_COLUMNS, BUS_SCHEMA, read_table, stream_folder, stream_table
+from feedlens.sources.tables import ARCHIVE_SCHEMA, BUS_COLUMNS, BUS_SCHEMA, read_table, stream_folder, stream_table
 from feedlens.streaming import jobs
 
-ARCHIVE_SCHEMA = BUS_SCHEMA + ", publish_date DATE"
-
 # The subscription a single-subscription search follows when none is given.
 DEFAULT_SUBSCRIPTION = "sub-get-post"
 
@@ -40,11 +38,15 @@ def archive_topic_stream(spark: SparkSession, tables_dir: str, out: str | None =
 
 
 def subscribe_topic_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Open every subscription as its own checkpointed stream; return what each one received."""
+    """Open every subscription as its own checkpointed stream; return what each one received.
+
+    The bus is read once, into an archive by topic that all subscriptions follow.
+    """
     out = out or run_dir(spark, "subscribe_topic_stream")
     subs = [(r["subscription"], r["topic"]) for r in
             read_table(spark, tables_dir, "subscriptions").select("subscription", "topic").collect()]
-    jobs.subscribe(bus_stream(spark, tables_dir), subs, f"{out}/received", f"{out}/checkpoints")
+    jobs.archive_stream(bus_stream(spark, tables_dir), f"{out}/archive", f"{out}/archive-checkpoint")
+    jobs.subscribe(stream_folder(spark, f"{out}/archive", ARCHIVE_SCHEMA), subs, f"{out}/received", f"{out}/checkpoints")
     return jobs.received(spark, subs, f"{out}/received")
 
 
@@ -146,8 +148,11 @@ def start_live_feed(spark: SparkSession, bus: str, subscriptions: list[tuple[str
         return f"{out}/{output}", f"{out}/checkpoints/{output}"
 
     stream = stream_folder(spark, bus, BUS_SCHEMA)
+    archiving = jobs.archive_stream(stream, *places("archive"), every=every)
+    archive = stream_folder(spark, f"{out}/archive", ARCHIVE_SCHEMA)
     return [
-        *jobs.subscribe(stream, subscriptions, *places("subscribed"), every=every),
+        archiving,
+        *jobs.subscribe(archive, subscriptions, *places("subscribed"), every=every),
         jobs.land_typed_feed(stream, *places("typed_feed"), every=every),
         jobs.topic_minute_partials(stream, *places("minute_counts"), every=every),
         jobs.dedupe_stream(stream, *places("deduped"), every=every),

@@ -7,7 +7,8 @@ the files; streams read the same files with an explicit schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The landed bus archive: one row per delivery, in arrival order.
 BUS_SCHEMA = (
@@ -16,6 +17,9 @@ BUS_SCHEMA = (
 )
 BUS_COLUMNS = ["message_id", "topic", "data", "attributes", "ordering_key", "publish_time", "received_at"]
 
+# The archive of a bus stream: its partition columns come last.
+ARCHIVE_SCHEMA = BUS_SCHEMA + ", topic_key STRING, publish_date DATE"
+
 # A stream that starts behind a long backlog takes it in batches of about this size.
 BATCH_BYTES = 16 << 30
 
@@ -71,6 +75,17 @@ def stream_folder(spark: SparkSession, folder: str, schema: str,
     return _file_stream(spark, schema, max_files_per_trigger).parquet(folder)
 
 
+def topic_key(topic: Column) -> Column:
+    """``topic`` as a partition value: safe in any path, and never null or empty.
+
+    Partition folders would turn an empty topic into null. The real topic stays
+    in its own column; a filter on the key of a topic skips all other folders.
+    """
+    encoded = F.url_encode(topic)
+    named = F.when(F.length(encoded) <= 200, F.concat(F.lit("t."), encoded)).otherwise(F.concat(F.lit("h."), F.sha2(topic, 256)))
+    return F.coalesce(named, F.lit("none"))
+
+
 def read_word_list(spark: SparkSession, df: DataFrame, column: str = "word",
                    limit: int = 100_000) -> list[str] | None:
     """Collect a small word list (stop words) to the driver, or None when it is too large.

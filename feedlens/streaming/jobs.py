@@ -26,7 +26,7 @@ from feedlens.functions.timecols import floor_to_seconds, utc_date
 from feedlens.operators.bus import dedupe_deliveries, latest_per_name, member_records
 from feedlens.operators.search import FEED_TOPICS
 from feedlens.operators.sentiment import SentimentModel
-from feedlens.sources.tables import BUS_COLUMNS, BUS_SCHEMA
+from feedlens.sources.tables import BUS_COLUMNS, BUS_SCHEMA, topic_key
 from feedlens.streaming.results import LevelledResults, add_up, landed_results
 
 # The search reports per 2-second interval of publish time.
@@ -73,31 +73,39 @@ def per_batch_partials(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Co
 def archive_stream(stream: DataFrame, archive: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Land every delivery as it comes, partitioned by topic and UTC publish date (no dedupe).
 
-    Each micro-batch is rebalanced by (topic, publish_date) before writing: a
-    small topic-day is written by one task, a large one by as many as its volume
+    Folders are named by ``topic_key``, so that any topic keeps its value. Each
+    micro-batch is rebalanced by topic and date before writing: a small
+    topic-day is written by one task, a large one by as many as its volume
     needs, so files come out at a useful size either way.
     """
-    rows = stream.select(*BUS_COLUMNS, utc_date("publish_time").alias("publish_date")).hint(
-        "rebalance", "topic", "publish_date")
+    rows = stream.select(*BUS_COLUMNS, topic_key(F.col("topic")).alias("topic_key"),
+                         utc_date("publish_time").alias("publish_date")).hint("rebalance", "topic_key", "publish_date")
     writer = (
         rows.writeStream.format("parquet")
-        .partitionBy("topic", "publish_date")
+        .partitionBy("topic_key", "publish_date")
         .option("checkpointLocation", checkpoint)
     )
     return run_until_caught_up(writer, archive, every)
 
 
-def subscribe(stream: DataFrame, subscriptions: Sequence[tuple[str, str]], folder: str,
+def of_topics(archive: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Archived rows of exactly these topics; the folders of others are not read. For tables and streams."""
+    keys = [topic_key(F.lit(topic)) for topic in topics]
+    return archive.where(F.col("topic_key").isin(keys) & F.col("topic").isin(list(topics)))
+
+
+def subscribe(archive: DataFrame, subscriptions: Sequence[tuple[str, str]], folder: str,
               checkpoints: str, every: str | None = None) -> list[StreamingQuery]:
     """Open one stream per subscription, each with its own checkpoint, landing its topic's envelopes.
 
-    Two subscriptions on one topic each receive every row; odd topics reach none.
-    All streams run side by side.
+    ``archive`` is what ``archive_stream`` lands, read as a stream, so each
+    subscription reads its own topic's files only. Two subscriptions on one
+    topic each receive every row; odd topics reach none. All streams run side
+    by side.
     """
     queries = []
     for name, topic in subscriptions:
-        rows = stream.where(F.col("topic") == topic).select(
-            "message_id", "topic", "data", "attributes", "publish_time")
+        rows = of_topics(archive, [topic]).select("message_id", "topic", "data", "attributes", "publish_time")
         writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoints}/{name}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries.append(writer.trigger(**trigger).start(f"{folder}/{name}"))
