@@ -27,7 +27,7 @@ from feedlens.operators.sentiment import (
     SentimentModel,
     compare_preparations,
     evaluate_holdout as evaluate_holdout_op,
-    training_report,
+    find_mislabeled,
 )
 from feedlens.plans.workspace import read_checked, run_dir, work_root, write_checked, write_table
 from feedlens.sources.csv_lines import CORPUS_COLUMNS, check_csv_records, read_corpus_files, read_word_file
@@ -291,16 +291,20 @@ def load_training_files(spark: SparkSession, corpus: str, stop_words: str) -> Da
 
 # The sentiment model.
 
+def table_state(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """A key for the present files of a table, by their names, sizes and modification times."""
+    path = table_path(tables_dir, table)
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return hashlib.sha256(f"{path} {state[0]} {state[1]}".encode()).hexdigest()
+
+
 def model_path(spark: SparkSession, tables_dir: str, name: str = "sentiment") -> str:
     """Where the model trained on a folder's corpus is kept, one per folder and state of its files.
 
-    Names, sizes and modification times tell the state, so a changed corpus gets a new model.
+    A changed corpus gets a new model.
     """
-    corpus = table_path(tables_dir, "labeled_tweets")
-    files = spark.read.format("binaryFile").load(corpus).select("path", "length", "modificationTime")
-    state = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
-    key = hashlib.sha256(f"{corpus} {state[0]} {state[1]}".encode()).hexdigest()
-    return f"{work_root(spark)}/models/{name}-v{FORMAT_VERSION}/{key}"
+    return f"{work_root(spark)}/models/{name}-v{FORMAT_VERSION}/{table_state(spark, tables_dir, 'labeled_tweets')}"
 
 
 def train_and_report(spark: SparkSession, tables_dir: str, clean: bool = False, path: str | None = None) -> DataFrame:
@@ -316,7 +320,7 @@ def train_and_report(spark: SparkSession, tables_dir: str, clean: bool = False,
     model = SentimentModel.fit(corpus, clean=clean, stop_words=stop_words)
     model.save(spark, path)
     corpus_ops.training_row_problems(corpus).write.mode("overwrite").parquet(f"{path}-skipped")
-    return training_report(corpus, clean=clean, stop_words=stop_words, labels=model.labels)
+    return model.report()
 
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,16 +331,41 @@ def train_on_clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_and_report(spark, tables_dir, clean=True)
 
 
-def saved_model(spark: SparkSession, tables_dir: str) -> SentimentModel:
-    """Load the model trained on this folder's corpus, training and saving it first if none is saved."""
-    path = model_path(spark, tables_dir)
+def load_if_saved(spark: SparkSession, path: str) -> SentimentModel | None:
     try:
         return SentimentModel.load(spark, path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-    SentimentModel.fit(_corpus(spark, tables_dir)).save(spark, path)
-    return SentimentModel.load(spark, path)
+        return None
+
+
+def saved_model(spark: SparkSession, tables_dir: str) -> SentimentModel:
+    """Load the model trained on this folder's corpus, training and saving it first if none is saved."""
+    path = model_path(spark, tables_dir)
+    model = load_if_saved(spark, path)
+    if model is None:
+        SentimentModel.fit(_corpus(spark, tables_dir)).save(spark, path)
+        model = SentimentModel.load(spark, path)
+    return model
+
+
+def update_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teach the saved model the tweets of a newly delivered CSV and return its new parameter table.
+
+    Only the new records are read. The model keeps the names of its deliveries,
+    so repeating one after a crash teaches nothing twice. Rejected records are
+    quarantined under the run's folder with their reasons.
+    """
+    path = model_path(spark, tables_dir, "sentiment-updated")
+    model = load_if_saved(spark, path) or saved_model(spark, tables_dir)
+    delivery = table_state(spark, tables_dir, "tweet_csv_lines")
+    if delivery not in model.deliveries:
+        checked = write_checked(check_csv_records(read_table(spark, tables_dir, "tweet_csv_lines", spread_out=True)),
+                                run_dir(spark, "update_sentiment_model") + "/checked", F.size("reasons") == 0)
+        model = model.learn(read_checked(spark, checked, "label INT, text STRING, status STRING", "valid"), delivery)
+        model.save(spark, path)
+    return model.report()
 
 
 def _score(model: SentimentModel, requests: DataFrame) -> DataFrame:
@@ -368,6 +397,11 @@ def compare_text_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_preparations(_corpus(spark, tables_dir), stop_words)
 
 
+def find_mislabeled_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training tweets whose label is probably wrong, for review; the largest margins are the most doubtful."""
+    return find_mislabeled(_corpus(spark, tables_dir))
+
+
 def _scored_feed(spark: SparkSession, tables_dir: str, topics) -> DataFrame:
     """Every delivery of the given topics with non-null text, scored by the saved model.
 

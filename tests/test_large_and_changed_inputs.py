@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators import publish
-from feedlens.operators.sentiment import class_labels
+from feedlens.operators.sentiment import count_terms
 from feedlens.plans import batch, streams
 from feedlens.sources.csv_lines import parse_csv_records
 from feedlens.sources.transport import FolderTransport
@@ -60,7 +60,9 @@ def test_numbers_and_quotes_in_csv_records(spark):
 
 
 def test_any_number_of_classes(spark):
-    assert class_labels(spark.range(500).select(F.col("id").cast("int").alias("label"))) == list(range(500))
+    corpus = spark.range(500).select(F.col("id").cast("int").alias("label"), F.lit("a b").alias("text"))
+    counts = count_terms(corpus).where("bucket IS NULL").collect()
+    assert sorted((r.label, r.n) for r in counts) == [(label, 1) for label in range(500)]
 
 
 @pytest.mark.parametrize("prefix", ["", "file:", "file://"])

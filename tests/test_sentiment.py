@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators.sentiment import SentimentModel, training_report
+from feedlens.operators.sentiment import SentimentModel
 from feedlens.plans import batch
 
 
@@ -69,7 +69,7 @@ def test_interrupted_save_leaves_the_earlier_model(spark, tiny, scratch):
 
 
 def test_report_matches_formulas(spark, tiny):
-    report = {(r.label, r.bucket): r for r in training_report(tiny).collect()}
+    report = {(r.label, r.bucket): r for r in SentimentModel.fit(tiny).report().collect()}
     docs = {0: 2, 4: 3}
     tokens = {0: 5, 4: 6}
     for r in report.values():
@@ -84,7 +84,7 @@ def test_report_matches_formulas(spark, tiny):
 def test_report_agrees_with_model_scores(spark, sf_small):
     corpus = spark.read.parquet(os.path.join(sf_small, "labeled_tweets.parquet"))
     model = SentimentModel.fit(corpus)
-    report = training_report(corpus).collect()
+    report = model.report().collect()
     prior = {r.label: r.log_prior for r in report}
     theta = {(r.label, r.bucket): r.log_likelihood for r in report}
     unseen = {r.label: math.log(1 / (r.tokens + 262144)) for r in report}
