@@ -107,7 +107,7 @@ def valid_terms(terms: DataFrame) -> DataFrame:
     return terms.where(F.col("word").isNotNull() & (F.col("word") != "")).select("term_id", "word", topics.alias("topics"))
 
 
-def _grams(token: Column) -> Column:
+def character_groups(token: Column) -> Column:
     """The distinct pieces of one to three characters in ``token``."""
     def pieces(chars: Column) -> Column:
         return F.flatten(F.transform(chars, lambda c, i: F.array(
@@ -128,7 +128,7 @@ def match_terms(tokens: DataFrame, search_terms: DataFrame) -> DataFrame:
     terms = valid_terms(search_terms).select(
         "term_id", F.lower("word").alias("needle"), F.explode("topics").alias("topic"))
     terms = terms.withColumn("gram", F.substring("needle", 1, 3))
-    pieces = tokens.withColumn("gram", F.explode(_grams(F.col("token"))))
+    pieces = tokens.withColumn("gram", F.explode(character_groups(F.col("token"))))
     return pieces.join(terms, ["topic", "gram"]).where(F.col("token").contains(F.col("needle"))).drop("gram", "needle")
 
 
@@ -184,9 +184,3 @@ def word_index(bus: DataFrame) -> DataFrame:
     per_message = tokens.groupBy("topic", "day", "token", "message_id").agg(F.count(F.lit(1)).alias("n"))
     return per_message.groupBy("topic", "day", "token").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("messages"))
-
-
-def count_from_index(index: DataFrame, word: str, *keys: str) -> DataFrame:
-    """Occurrences of a search word per ``keys`` (such as topic and day), from a word index alone."""
-    hits = index.where(F.col("token").contains(F.lit(check_search_word(word))))
-    return hits.groupBy(*keys).agg(F.sum("occurrences").cast("long").alias("occurrences"))

@@ -22,6 +22,7 @@ from feedlens.operators import corpus as corpus_ops
 from feedlens.operators import publish as publish_ops
 from feedlens.operators import search as search_ops
 from feedlens.operators import trends as trend_ops
+from feedlens.operators.search_index import SearchIndex
 from feedlens.operators.sentiment import (
     FORMAT_VERSION,
     SentimentModel,
@@ -84,8 +85,9 @@ def search_term_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write a word index of stored posts and messages; ``count_from_index`` counts any search word from it."""
-    return write_table(search_ops.word_index(read_bus(spark, tables_dir)), run_dir(spark, "build_search_index"))
+    """Write a search index of stored posts and messages; ``SearchIndex.count`` counts any search word from it."""
+    index = SearchIndex.build(read_bus(spark, tables_dir), run_dir(spark, "build_search_index"))
+    return index.tokens().drop("part")
 
 
 def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

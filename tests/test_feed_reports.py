@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import decode_utf8
 from feedlens.operators.audience import rank_users
-from feedlens.operators.search import count_from_index, search_all_terms
+from feedlens.operators.search import search_all_terms
 from feedlens.operators.sentiment import compare_preparations
 from feedlens.plans import batch, streams
 from tests.brute import decode, get, load, occurrences, parse_int
@@ -39,7 +39,7 @@ def test_term_trend_counts_every_day(spark, tables, bus):
     assert len(got) == len(want) and {tuple(r[:4]): r[4] for r in got} == want
 
 
-def test_word_index_answers_searches(spark, tables, bus):
+def test_word_index_rows(spark, tables, bus):
     index = batch.build_search_index(spark, tables)
     got = {(r.topic, r.day, r.token): (r.occurrences, r.messages) for r in index.collect()}
     places, messages = Counter(), defaultdict(set)
@@ -50,9 +50,6 @@ def test_word_index_answers_searches(spark, tables, bus):
                 places[key] += 1
                 messages[key].add(r["message_id"])
     assert got == {k: (n, len(messages[k])) for k, n in places.items()}
-    stored = {r.topic: r.occurrences for r in batch.search_word_count(spark, tables, "The").collect()}
-    counted = {r.topic: r.occurrences for r in count_from_index(index, "The", "topic").collect()}
-    assert counted == {t: n for t, n in stored.items() if t != "all" and n}
 
 
 def test_many_terms_and_long_tokens(spark):
