@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (byte_bpe, fill_middle, hilbert, line_dedup, mixing, packing, quality, simhash, token_store,
-                          url_reputation, vector_search, warc, whitening)
+from feedlens.llm import (byte_bpe, fill_middle, hilbert, line_dedup, mixing, packing, page_quality, quality, simhash,
+                          token_store, url_reputation, vector_search, warc, whitening)
 from feedlens.plans.workspace import run_dir
 from feedlens.sources.tables import read_table
 
@@ -103,11 +103,10 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict on each page by fixed rules or the reputation of its host.
 
-    Quality labels are keyed by the id that pages share with documents.
+    A host's record is how many of its pages read like documents labelled as poor.
     """
-    labels = read_table(spark, tables_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("poor"))
-    return url_reputation.judge_urls(read_table(spark, tables_dir, "pages"), labels, URL_RULES,
+    pages, docs, labels = (read_table(spark, tables_dir, name) for name in ("pages", "documents", "labels"))
+    return url_reputation.judge_urls(pages, page_quality.poor_pages(pages, docs, labels), URL_RULES,
                                      run_dir(spark, "judged_urls"))
 
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from math import pi
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.textcols import bind
 from feedlens.plans.workspace import write_table
 
 LEVELS = ("suffix", "domain", "host")
@@ -145,16 +147,46 @@ def _levels(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
             "domain": F.when(numeric, name).otherwise(last(length + 1)), "host": host}
 
 
-def host_reputation(labelled: DataFrame, path: str, z: float = 1.645,
+def beta_quantile(share: Column, evidence: Column, chance: float, steps: int = 400) -> Column:
+    """The value that a beta distribution stays below with this ``chance``.
+
+    ``share`` is its mean, ``evidence`` the sum of its parameters. The density is
+    summed up in steps of equal angle, where the share is the square of the
+    sine: there its width depends on the evidence alone.
+    """
+    centre, width = F.asin(F.sqrt(share)), 10 / (2 * F.sqrt(evidence))
+    low, high = F.greatest(centre - width, F.lit(0.0)), F.least(centre + width, F.lit(pi / 2))
+    a, b = 2 * share * evidence - 1, 2 * (1 - share) * evidence - 1
+
+    def height(angle: Column) -> Column:
+        """The density, relative to that at the mean so that it stays within range."""
+        return F.exp(a * F.log(F.sin(angle) / F.sin(centre)) + b * F.log(F.cos(angle) / F.cos(centre)))
+
+    def find(grid: Column) -> Column:
+        heights = F.transform(F.sequence(F.lit(0), F.lit(steps - 1)), lambda i: height(grid["low"] + (i + 0.5) * grid["step"]))
+
+        def passed(h: Column) -> Column:
+            wanted = F.aggregate(h, F.lit(0.0), lambda total, x: total + x) * chance
+            start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("steps"))
+            return bind(wanted, lambda w: F.aggregate(h, start, lambda s, x: F.struct(
+                (s["total"] + x).alias("total"),
+                (s["steps"] + F.greatest(F.least((w - s["total"]) / x, F.lit(1.0)), F.lit(0.0))).alias("steps")))["steps"])
+
+        return F.pow(F.sin(grid["low"] + bind(heights, passed) * grid["step"]), 2)
+
+    return bind(F.struct(low.alias("low"), ((high - low) / steps).alias("step")), find)
+
+
+def host_reputation(labelled: DataFrame, path: str, doubt: float = 0.05,
                     suffixes: Collection[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """Posterior share of poor pages per host of ``labelled`` (``host``, ``poor`` 0, 1 or null if unknown).
 
-    Returns host, pages (with a known outcome), share and floor, the mean less
-    ``z`` posterior standard deviations. How strongly a level pulls towards its
+    Returns host, pages (with a known outcome), share and floor, below which the
+    true share lies with a chance of ``doubt``. How strongly a level pulls towards its
     parent is estimated from how much more its shares vary than chance would
     make them. A host without known outcomes takes its parent's share; its
     deviation adds how much hosts vary to how uncertain the parent is. Rows with
-    a null host are ignored. The counts per host go to ``path``.
+    a null host are ignored. The counts per host and the levels go to ``path``.
 
     A registered domain is one label more than the longest of ``suffixes`` that
     the host ends with, or than its last label. The rules of the Public Suffix
@@ -163,7 +195,8 @@ def host_reputation(labelled: DataFrame, path: str, z: float = 1.645,
     """
     counts = labelled.where(F.col("host").isNotNull()).groupBy("host").agg(
         F.count("poor").alias("pages"), F.coalesce(F.sum("poor"), F.lit(0)).alias("bad"))
-    counts = write_table(counts.select("pages", "bad", *(c.alias(k) for k, c in _levels(F.col("host"), suffixes).items())), path)
+    counts = write_table(counts.select("pages", "bad", *(c.alias(k) for k, c in _levels(F.col("host"), suffixes).items())),
+                         f"{path}/counts")
     # One false and one true page keep every share strictly between 0 and 1.
     bad, pages = (F.coalesce(F.sum(c), F.lit(0)) for c in ("bad", "pages"))
     parents = counts.agg(((bad + 1) / (pages + 2)).alias("prior"), (pages + 3).cast("double").alias("prior_evidence"))
@@ -184,9 +217,9 @@ def host_reputation(labelled: DataFrame, path: str, z: float = 1.645,
         inherited = 1 / (1 - (1 - 1 / F.col("prior_evidence")) * (1 - 1 / evidence))
         groups = groups.select(*keys, "pages", share.alias("share"),
                                F.when(F.col("pages") > 0, evidence).otherwise(inherited).alias("evidence"))
+        groups = write_table(groups, f"{path}/{level}")  # read again by the next level
         parents = groups.select(*keys, F.col("share").alias("prior"), F.col("evidence").alias("prior_evidence"))
-    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / F.col("evidence"))
-    return groups.select("host", "pages", "share", (F.col("share") - z * deviation).alias("floor"))
+    return groups.select("host", "pages", "share", beta_quantile(F.col("share"), F.col("evidence") - 1, doubt).alias("floor"))
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule], work_path: str, most_poor: float = 0.5,
