@@ -23,13 +23,14 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.plans.workspace import write_table
 from feedlens.sources.files import open_storage
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+MOST_SHARDS = 5_000
 MANIFEST = "name string, temporary string, records long, bytes long, sha256 string"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -65,7 +66,8 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 def _bounds(pages: DataFrame, shards: int) -> list[int]:
     """Page ids that cut the table into ``shards`` nearly equal ranges, the same on every run.
 
-    Taken from about 100 ids per shard, picked by their hash.
+    Taken from 100 to 200 ids per shard, picked by their hash; ``MOST_SHARDS``
+    bounds how many reach the driver.
     """
     step = max(1, pages.count() // (100 * shards))
     picked = (pages.where(F.col("page_id").isNotNull() & (F.pmod(F.xxhash64("page_id"), F.lit(step)) == 0))
@@ -74,14 +76,25 @@ def _bounds(pages: DataFrame, shards: int) -> list[int]:
     return sorted({ids[i * len(ids) // shards] for i in range(1, shards)}) if ids else []
 
 
+def _reached(bounds: list[int], value: Column) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search; 0 for null."""
+    if not bounds:
+        return F.lit(0)
+    steps = F.array(*(F.lit(1 << b) for b in range(len(bounds).bit_length() - 1, -1, -1)))
+    table = F.lit(bounds).cast("array<bigint>")
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= value, at + step).otherwise(at))
+
+
 def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0,
                   shard_bytes: int = 64 << 20, file_bytes: int = 16 << 20) -> None:
     """Write a record per row of ``pages`` (``page_id``, ``url``, ``html``) into a new archive at ``path``.
 
     The payload is the html in UTF-8. Payloads of fewer than ``least_bytes``
-    bytes are never revisits. Shards hold about ``shard_bytes`` of payload, files
-    at least ``file_bytes`` compressed, or what is left of a shard. ``date``
-    stands in every record, as pages carry no capture time.
+    bytes are never revisits. Shards hold about ``shard_bytes`` of payload, or
+    more where that would make over ``MOST_SHARDS``; files hold at least
+    ``file_bytes`` compressed, or what is left of a shard. ``date`` stands in
+    every record, as pages carry no capture time. If the driver is lost once the
+    manifest is written, ``publish_archive`` finishes the work.
 
     A null html is an empty payload, a null url leaves out the target. Null page
     ids sort first and are never referred to. Rows that repeat the largest id of
@@ -95,14 +108,13 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     revisits = (digests.join(groups, "sha1").where("page_id IS NULL OR page_id < refers_to").where("refers_to IS NOT NULL")
                 .select("sha1", F.col("page_id").alias("page"), "refers_to").distinct())
     total = pages.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    bounds = _bounds(pages, max(1, -(-total // shard_bytes)))
-    shard = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda b: b <= F.col("page_id"))) if bounds else F.lit(0)
+    bounds = _bounds(pages, min(max(1, -(-total // shard_bytes)), MOST_SHARDS))
     # What a revisit refers to travels as a note just before its page, so that payloads are shuffled only once.
     full = pages.select("page_id", "url", F.sha1("payload").alias("sha1"), "payload", F.lit(None).cast("long").alias("refers_to"),
                         F.lit(1).alias("is_page"))
     notes = revisits.select(F.col("page").alias("page_id"), F.lit(None).cast("string").alias("url"), "sha1",
                             F.lit(None).cast("binary").alias("payload"), "refers_to", F.lit(0).alias("is_page"))
-    records = (full.unionByName(notes).withColumn("shard", F.greatest(shard, F.lit(0)))
+    records = (full.unionByName(notes).withColumn("shard", _reached(bounds, F.col("page_id")))
                .repartitionById(len(bounds) + 1, F.col("shard"))
                .sortWithinPartitions("shard", "page_id", "sha1", "is_page", "url"))
 
@@ -138,20 +150,25 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         if out:
             yield finish()
 
+    storage, folder = open_storage(path)
+    storage.create_dir(f"{folder}/temporary", recursive=True)
+    write_table(records.mapInPandas(run, MANIFEST), f"{path}/manifest")
+    publish_archive(pages.sparkSession, path)
+
+
+def publish_archive(spark: SparkSession, path: str) -> None:
+    """Move the files that the manifest lists to their final names; those moved before stay as they are."""
     def publish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage, folder = open_storage(path)
         for batch in batches:
             for row in batch.itertuples(index=False):
                 if storage.get_file_info(f"{folder}/{row.temporary}").is_file:  # else an earlier attempt moved it
                     storage.move(f"{folder}/{row.temporary}", f"{folder}/{row.name}")
+                elif not storage.get_file_info(f"{folder}/{row.name}").is_file:
+                    raise FileNotFoundError(f"{path}: {row.name} is in the manifest but not in the archive")
             yield batch[["name"]]
 
-    storage, folder = open_storage(path)
-    storage.create_dir(f"{folder}/temporary", recursive=True)
-    manifest = write_table(records.mapInPandas(run, MANIFEST), f"{path}/manifest")
-    moved = manifest.mapInPandas(publish, "name string").count()
-    if moved != manifest.count():
-        raise RuntimeError(f"{path}: not all files of the manifest could be published")
+    spark.read.parquet(f"{path}/manifest").mapInPandas(publish, "name string").count()
 
 
 def _read_file(source) -> Iterator[tuple[dict[str, str], bytes]]:
