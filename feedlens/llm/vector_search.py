@@ -11,6 +11,7 @@ Queries and vectors meet in blocks of bounded size, spread over the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -26,22 +27,45 @@ def rotation(size: int, seed: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean length of each row, however large or small its components."""
+    largest = np.maximum(np.abs(vectors).max(axis=1), np.finfo(float).tiny)
+    return largest * np.sqrt(((vectors / largest[:, None]) ** 2).sum(axis=1))
+
+
 def encode(vectors: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed sign bits, lengths and fits (inner product of direction and normalised signs) of the rows."""
-    length = np.sqrt((vectors ** 2).sum(axis=1))
+    length = lengths(vectors)
     turned = (vectors / length[:, None]) @ rotation(vectors.shape[1], seed)
     return np.packbits(turned > 0, axis=1), length, np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
 
 
+def worth_comparing(estimate: np.ndarray, error: np.ndarray, exact: Callable[[np.ndarray], np.ndarray], others: int, k: int) -> np.ndarray:
+    """Which rows may be among the ``k`` nearest.
+
+    The ``k``-th best exact product among the ten times as many best estimates
+    is the bar that a row's estimate and error must reach. Rows with an estimate
+    of minus infinity are not candidates; ``others`` is the number that are.
+    """
+    tried = min(10 * k, others)
+    first = np.argpartition(estimate, len(estimate) - tried)[len(estimate) - tried:]
+    bar = np.partition(exact(first), tried - min(k, tried))[tried - min(k, tried)]
+    near = estimate + error >= bar - 1e-5  # room for rounding, as estimates have 32 bits
+    near[first] = True
+    return np.flatnonzero(near & np.isfinite(estimate))
+
+
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
                  codes: np.ndarray, length: np.ndarray, fit: np.ndarray, k: int, doubt: float, seed: int) -> list:
     """The ``k`` nearest of ``vectors`` (sorted by id) for each query: (query id, ids, scores) each."""
     size = vectors.shape[1]
     signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
-    scale = (length / (fit * np.sqrt(size))).astype(np.float32)
-    error = (length * doubt * np.sqrt(np.maximum(1 - fit ** 2, 0) / max(size - 1, 1)) / fit).astype(np.float32)
-    turned = (queries @ rotation(size, seed)).astype(np.float32)
-    reach = np.sqrt((queries ** 2).sum(axis=1))
+    # Estimates are relative to the query's length and the block's greatest length, so they always fit 32 bits.
+    longest = length.max()
+    scale = (length / longest / (fit * np.sqrt(size))).astype(np.float32)
+    error = (length / longest * doubt * np.sqrt(np.maximum(1 - fit ** 2, 0) / max(size - 1, 1)) / fit).astype(np.float32)
+    reach = lengths(queries)
+    turned = ((queries / reach[:, None]) @ rotation(size, seed)).astype(np.float32)
     own = np.searchsorted(ids, query_ids, "left"), np.searchsorted(ids, query_ids, "right")
     out = []
     for start in range(0, len(queries), 64):
@@ -51,11 +75,7 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
             others = len(ids) - (own[1][i] - own[0][i])
             if not others:
                 continue
-            m = min(k, others)
-            first = np.argpartition(estimate, len(ids) - m)[len(ids) - m:]
-            best = (vectors[first] * queries[i]).sum(axis=1).min()
-            near = np.flatnonzero(estimate + error * reach[i] >= best - 1e-5 * reach[i])
-            near = np.union1d(near[np.isfinite(estimate[near])], first)
+            near = worth_comparing(estimate, error, lambda rows: (vectors[rows] * queries[i]).sum(axis=1) / reach[i] / longest, others, k)
             scores = (vectors[near] * queries[i]).sum(axis=1)
             order = np.lexsort((ids[near], -scores))[:k]
             out.append((query_ids[i], ids[near][order], scores[order]))

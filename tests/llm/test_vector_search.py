@@ -2,8 +2,10 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from feedlens.llm import vector_search
 from feedlens.llm.vector_search import nearest_vectors
 
 
@@ -47,3 +49,23 @@ def test_odd_vectors(spark):
     assert found(df.limit(0), F.col("vec_id") == 0) == {}
     twice = found(df.where("vec_id = 0").union(df.where("vec_id < 4")), F.col("vec_id") == 0, k=5)
     assert {i for i, _ in twice[0]} == {2, 3}
+
+
+def test_codes_spare_most_comparisons(data_root, monkeypatch):
+    table = pq.read_table(f"{data_root}/sf0.1/embeddings.parquet").to_pylist()
+    ids, vectors = np.array([r["vec_id"] for r in table]), np.array([r["embedding"] for r in table], dtype=float)
+    compared, chosen = [], vector_search.worth_comparing
+    monkeypatch.setattr(vector_search, "worth_comparing", lambda *args: compared.append(chosen(*args)) or compared[-1])
+    asks = ids % 20 == 0
+    found = vector_search.search_block(vectors[asks], ids[asks], vectors, ids, *vector_search.encode(vectors, 5), 20, 2.5, 5)
+    assert sum(map(len, compared)) < 0.4 * len(ids) * len(found)
+
+
+def test_very_large_and_small_components(spark):
+    rng = np.random.default_rng(2)
+    for scale in (1e30, 1e-30):
+        rows = [(i, (rng.normal(size=16) * scale).tolist()) for i in range(300)]
+        expected = brute(rows, lambda i: i % 20 == 0, 10)
+        got = found(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=10)
+        hits = sum(len({i for i, _ in got[q]} & {i for i, _ in near}) for q, near in expected.items())
+        assert hits >= 0.98 * 10 * len(expected)
