@@ -94,7 +94,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 40, bits: int = BITS)
     """Write every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``) to a shard, cut from the curve.
 
     Shard k is the folder ``shards/shard=k`` under ``path``, k from 0 to
-    ``shards`` - 1. Its files hold all columns of ``docs``, size, cell (place on
+    ``shards`` - 1. Its files hold all columns of ``docs`` as the struct doc, size, cell (place on
     the curve) and slot (place in the shard, from 0), in slot order. Returns the
     written shards, read back. Shards differ by at most one row. The sorted
     documents go to ``path`` too.
@@ -102,8 +102,8 @@ def write_shards(docs: DataFrame, path: str, shards: int = 40, bits: int = BITS)
     A null text has size 16 and checksum 0. Null languages and sources sort
     last. Rows with equal metadata lie side by side, equal texts next to each
     other; repeated rows and rows without an id each get a slot. Fewer rows than
-    shards leave some shards empty, an empty table gives no rows. ``docs`` must
-    not have columns named size, cell, slot or shard.
+    shards leave some shards empty, an empty table gives no rows. Columns of any
+    other name are kept.
     """
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), "doc_id", "lang", "source",
                        text_size(F.col("text")).alias("size"), text_checksum(F.col("text")).alias("text_crc32"))
@@ -117,7 +117,7 @@ def write_shards(docs: DataFrame, path: str, shards: int = 40, bits: int = BITS)
     placed = numbered(cells.drop("source_starts", "lang_starts"), order, f"{path}/sorted")
     placed = placed.withColumn("shard", F.expr(f"position * {shards} div total").cast("int"))
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
-    full = placed.select("doc.*", "size", "cell", (F.col("position") - first).alias("slot"), "shard")
+    full = placed.select("doc", "size", "cell", (F.col("position") - first).alias("slot"), "shard")
     # Sorted rows of a shard already lie together, so each task writes few files and nothing is exchanged again.
     full.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(f"{path}/shards")
     return docs.sparkSession.read.schema(full.schema).parquet(f"{path}/shards")

@@ -17,9 +17,9 @@ def test_neighbours_on_the_curve_touch(spark):
 
 def check(docs, path, shards):
     written = write_shards(docs, path, shards)
-    rows, texts = written.withColumn("text_crc32", text_checksum(F.col("text"))).collect(), docs.collect()
-    assert Counter(tuple(r[c] for c in docs.columns) for r in rows) == Counter(map(tuple, texts))
-    assert Counter((r.doc_id, r["size"], r.text_crc32) for r in rows) == Counter(
+    rows, texts = written.withColumn("text_crc32", text_checksum(F.col("doc.text"))).collect(), docs.collect()
+    assert Counter(tuple(r.doc) for r in rows) == Counter(map(tuple, texts))
+    assert Counter((r.doc.doc_id, r["size"], r.text_crc32) for r in rows) == Counter(
         (d.doc_id, len((d.text or "").encode()) + 16, zlib.crc32((d.text or "").encode())) for d in texts)
     slots = defaultdict(list)
     for r in rows:
@@ -33,7 +33,7 @@ def check(docs, path, shards):
 def test_shards_are_even_and_prunable(spark, sf_mid, scratch):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     rows = check(docs, f"{scratch}/a", 40)
-    shards_with = lambda column: sum(len({r.shard for r in rows if r[column] == v}) for v in {r[column] for r in rows})
+    shards_with = lambda column: sum(len({r.shard for r in rows if r.doc[column] == v}) for v in {r.doc[column] for r in rows})
     assert shards_with("source") < 20 * 12  # each of 20 sources lies in a few of the 40 shards
     assert spark.read.parquet(f"{scratch}/a/shards").where("shard = 3").count() == 25
     for file in glob.glob(f"{scratch}/a/shards/shard=*/*.parquet"):
@@ -45,3 +45,5 @@ def test_odd_documents(odd_docs, no_docs, scratch):
     check(odd_docs, f"{scratch}/a", 40)
     check(odd_docs, f"{scratch}/b", 3)
     check(no_docs, f"{scratch}/c", 40)
+    clashing = odd_docs.selectExpr("*", "doc_id AS size", "text AS cell", "1 AS slot", "lang AS shard", "2 AS position", "3 AS total")
+    check(clashing, f"{scratch}/d", 3)
