@@ -140,20 +140,22 @@ def judge_quality(docs: DataFrame, labels: DataFrame, path: str, carry: list[str
 
     A null text has no words and fails. Documents without a language form a
     stratum of their own. A document labelled more than once counts as good only
-    if all its labels say so; repeated rows are judged alike. Without labels
+    if all its labels say so, a text shared by several documents as one trial;
+    repeated rows are judged alike. Without labels
     only the base rules reject.
     """
     carried = F.struct(*(docs[c] for c in carry or docs.columns)).alias("doc")
     measured = docs.select(carried, F.col("doc_id").alias("number"), F.col("lang").alias("stratum"),
-                           text_measures(F.coalesce("text", F.lit(""))).alias("m"))
-    measured = measured.select("doc", "number", "stratum", "m.w.*", "m.l.*", "m.n_symbols")
+                           F.xxhash64("text").alias("text_hash"), text_measures(F.coalesce("text", F.lit(""))).alias("m"))
+    measured = measured.select("doc", "number", "stratum", "text_hash", "m.w.*", "m.l.*", "m.n_symbols")
     stored = write_table(measured, f"{path}/measured")
     stored = stored.select("*", *(F.expr(score).alias(rule) for rule, (score, _) in RULES.items()))
     stored = stored.withColumn("base_failed", (F.col("n_words") < 50)
                                | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     good = labels.groupBy(F.col("doc_id").alias("number")).agg(F.min("quality").alias("quality")).where("quality = 1")
-    # Cutoffs judge only what the base rules pass, so only such documents are tested.
-    holdout = stored.where(~F.col("base_failed")).select("number", "stratum", *RULES).join(good, "number", "left_semi")
+    # Cutoffs judge only what the base rules pass, so only such documents are tested. Copies prove no more than one text.
+    holdout = (stored.where(~F.col("base_failed")).select("number", "stratum", "text_hash", *RULES)
+               .join(good, "number", "left_semi").dropDuplicates(["stratum", "text_hash"]))
     cutoffs = safe_cutoffs(holdout, risk, doubt).withColumnRenamed("stratum", "of")
     judged = stored.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
     rejected = F.lit(False)
