@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from feedlens.plans.workspace import write_table
 
 
-def _larger(links: DataFrame) -> DataFrame:
-    """Connect each node's larger neighbours to its smallest one (or itself)."""
+def _larger(links: DataFrame, path: str) -> DataFrame:
+    """Connect each node's larger neighbours to its smallest one (or itself).
+
+    The smallest neighbours are written first: Spark can split the links of a
+    node with very many of them only if neither side of a join is an aggregate.
+    """
     both = links.union(links.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    least = write_table(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), path)
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
-def _smaller(links: DataFrame) -> DataFrame:
+def _smaller(links: DataFrame, path: str) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    least = write_table(links.groupBy("a").agg(F.min("b").alias("m")), path)
     moved = links.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", "m"))
 
@@ -41,7 +45,8 @@ def connected_components(links: DataFrame, path: str) -> DataFrame:
     before = state(current)
     while before[0]:
         number += 1
-        current = tidy(_smaller(_larger(current)), number)
+        larger = _larger(current, f"{path}/larger-{number}")
+        current = tidy(_smaller(larger, f"{path}/smaller-{number}"), number)
         if (now := state(current)) == before:
             break
         before = now
