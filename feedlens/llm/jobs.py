@@ -64,8 +64,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents to shards along a Hilbert curve over source, language and size, and list what these hold."""
     written = hilbert.write_shards(read_table(spark, tables_dir, "documents"), run_dir(spark, "sharded_documents"))
-    return written.select("doc_id", hilbert.text_size(F.col("text")).alias("size"),
-                          hilbert.text_checksum(F.col("text")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+    return written.select("doc.doc_id", hilbert.text_size(F.col("doc.text")).alias("size"),
+                          hilbert.text_checksum(F.col("doc.text")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"), "cell")
 
 
@@ -91,11 +91,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequences made from all documents, with a checksum of their ids."""
-    return packed_pieces(read_table(spark, tables_dir, "documents"))
+    return packed_pieces(read_table(spark, tables_dir, "documents"), run_dir(spark, "packed_documents"))
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    return packing.pack_documents(docs, tokenizer_path()).select(
+def packed_pieces(docs: DataFrame, path: str) -> DataFrame:
+    return packing.write_buckets(packing.pack_documents(docs, tokenizer_path()), path).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
         F.lit(0).cast("long").alias("offset"))
 

@@ -63,3 +63,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, longest: in
         run, "doc_id long, start long, length long, ids binary, doc_tokens long")
     bucket = F.log2("length").cast("long") * (1 << BUCKET_BITS)
     return pieces.withColumn("sequence_id", bucket + F.monotonically_increasing_id())
+
+
+def write_buckets(pieces: DataFrame, path: str) -> DataFrame:
+    """Write sequences to ``path``, one folder ``length=<n>`` per bucket, and return them read back.
+
+    A batch drawn from one folder needs no padding.
+    """
+    pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path)

@@ -98,6 +98,15 @@ def test_pack_odd_documents(odd_docs, no_docs):
     check_pieces(no_docs)
 
 
+def test_buckets_hold_equal_lengths(spark, odd_docs, scratch):
+    packed = packing.write_buckets(packing.pack_documents(odd_docs, PATH), f"{scratch}/pieces")
+    assert Counter(bytes(r.ids) for r in packed.collect()) == Counter(bytes(r.ids) for r in packing.pack_documents(odd_docs, PATH).collect())
+    for folder in os.listdir(f"{scratch}/pieces"):
+        if folder.startswith("length="):
+            ids = spark.read.parquet(f"{scratch}/pieces/{folder}").collect()
+            assert {len(r.ids) // 4 for r in ids} == {int(folder.removeprefix("length="))}
+
+
 @given(st.integers(1, 10**6))
 def test_pieces_are_powers_of_two(n):
     lengths = packing.piece_lengths(n, 4096)
