@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the mix and pack it into sequences."""
-    return jobs.packed_pieces(docs)
+    return jobs.packed_pieces(docs, run_dir(spark, "pack"))
 
 
 STAGES = [
