@@ -10,15 +10,17 @@ what went out.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.envelope import encode_messages, encode_posts, encode_users
-from feedlens.plans.workspace import run_dir, write_table
+from feedlens.plans.workspace import run_dir, table_exists, write_table
 from feedlens.sources import files as files_module
 from feedlens.sources import transport as transport_module
-from feedlens.sources.transport import MAX_BYTES_PER_REQUEST, MAX_MESSAGES_PER_REQUEST, send_partition
+from feedlens.sources.transport import MAX_BYTES_PER_REQUEST, MAX_MESSAGES_PER_REQUEST
 
 # The transport code runs inside tasks; ship it by value so workers need no install.
 cloudpickle.register_pickle_by_value(transport_module)
@@ -42,9 +44,21 @@ def unpublishable(members: DataFrame, posts: DataFrame, messages: DataFrame) ->
     )
 
 
-def publish(envelopes: DataFrame, bus: str) -> None:
-    """Append envelopes to the bus folder, partitioned by topic. Empty input writes no data."""
-    envelopes.write.mode("append").partitionBy("topic").parquet(bus)
+def publish(envelopes: DataFrame, bus: str, publish_id: str | None = None) -> None:
+    """Append envelopes to the bus folder, partitioned by topic. Empty input writes no data.
+
+    ``publish_id`` names this publish, and its files lie in partitions of that
+    name. Repeating a publish that has finished adds nothing; repeating one that
+    was interrupted replaces what it had written. Without an id, every call is
+    a publish of its own.
+    """
+    publish_id = publish_id or uuid.uuid4().hex
+    spark, finished = envelopes.sparkSession, f"{bus}/_published/{publish_id}"
+    if table_exists(spark, finished):
+        return
+    (envelopes.withColumn("publish_id", F.lit(publish_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic", "publish_id").parquet(bus))
+    write_table(spark.range(1), finished)
 
 
 def publish_batched(envelopes: DataFrame, transport, max_messages: int = MAX_MESSAGES_PER_REQUEST,
@@ -54,18 +68,27 @@ def publish_batched(envelopes: DataFrame, transport, max_messages: int = MAX_MES
     Each task buffers its rows per topic and sends a request whenever the next
     message would pass ``max_messages`` or ``max_bytes``; no request is ever
     empty or mixes topics. The report has one row per topic that received
-    messages: messages, payload_bytes and requests. Sending is at least once:
-    a retried task sends its partition again, while the report counts the
-    successful attempt.
+    messages: messages, payload_bytes and requests. It counts one attempt of
+    each task. If the transport can stage requests, only these attempts are
+    delivered; else a retried task sends its messages again.
     """
     if max_messages < 1 or max_bytes < 1:
         raise ValueError("request bounds must be positive")
-
-    def send(batches):
-        return send_partition(batches, transport, max_messages, max_bytes)
-
-    sent = envelopes.select("topic", "data", "attributes").mapInPandas(send, REPORT_SCHEMA)
-    # Written once, as every evaluation of ``sent`` would send all messages again.
-    per_task = write_table(sent, run_dir(envelopes.sparkSession, "publish_batched"))
-    return per_task.groupBy("topic").agg(
+    spark = envelopes.sparkSession
+    manifest = run_dir(spark, "publish_batched") + "/sent.json"
+    writer = transport_module.RequestWriter(transport, max_messages, max_bytes, manifest)
+    spark.dataSource.register(transport_module.request_sink(writer))
+    envelopes.select("topic", "data", "attributes").write.format("feed_requests").mode("append").save()
+    sent = spark.read.schema("attempt STRING, " + REPORT_SCHEMA).json(manifest)
+
+    def deliver(batches):
+        for batch in batches:
+            for attempt in batch["attempt"]:
+                transport.deliver(attempt)
+            yield batch
+
+    if hasattr(transport, "deliver"):
+        attempts = sent.select("attempt").distinct().repartition(spark.sparkContext.defaultParallelism)
+        attempts.mapInPandas(deliver, "attempt STRING").count()
+    return sent.groupBy("topic").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("messages", "payload_bytes", "requests")])

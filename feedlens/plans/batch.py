@@ -463,16 +463,18 @@ def _feed_inputs(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "direct_messages"))
 
 
-def publish_feed_records(spark: SparkSession, tables_dir: str, bus: str | None = None) -> DataFrame:
+def publish_feed_records(spark: SparkSession, tables_dir: str, bus: str | None = None,
+                         publish_id: str | None = None) -> DataFrame:
     """Publish members, posts and direct messages to the topic-partitioned bus; return what was appended.
 
     Rows with a null payload are quarantined next to the bus instead of published.
+    Repeating a call with the same ``publish_id`` publishes nothing twice.
     """
     members, posts, messages = _feed_inputs(spark, tables_dir)
     out = run_dir(spark, "publish_feed_records")
     publish_ops.unpublishable(members, posts, messages).write.mode("overwrite").parquet(f"{out}/quarantine")
     appended = write_table(publish_ops.feed_envelopes(members, posts, messages), f"{out}/appended")
-    publish_ops.publish(appended, bus or f"{out}/bus")
+    publish_ops.publish(appended, bus or f"{out}/bus", publish_id)
     return appended.select("id", "topic", "data", "attributes")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written to ``path`` in full or in part."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return False
+    return True
+
+
 def write_checked(df: DataFrame, path: str, passed: Column, partition_by: list[str] | None = None) -> str:
     """Write checked rows in one pass, split by outcome: ``status=valid`` and ``status=quarantine``.
 

@@ -6,12 +6,13 @@ import json
 import os
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from feedlens.operators import publish
 from feedlens.plans import batch
 from feedlens.sources.csv_lines import parse_csv_records
-from feedlens.sources.transport import FolderTransport
+from feedlens.sources.transport import FolderTransport, RequestWriter
 from tests.brute import decode, load
 
 # Made-up CSV records, clean and dirty, in the corpus layout label,id,date,query,user,text.
@@ -109,3 +110,42 @@ def test_ingest_job_writes_typed_corpus_and_quarantine(spark, sf_small):
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in typed.collect())
     valid = batch.validate_bus_envelopes(spark, sf_small)
     assert valid.columns == ["message_id", "topic", "received_at", "reasons"]
+
+
+def test_repeating_a_publish_adds_nothing(spark, sf_small, scratch):
+    bus = os.path.join(scratch, "bus")
+    published = batch.publish_feed_records(spark, sf_small, bus=bus, publish_id="monday")
+
+    def rows():
+        return Counter((r.id, r.topic, bytes(r.data)) for r in spark.read.parquet(bus).collect())
+
+    want = Counter((r.id, r.topic, bytes(r.data)) for r in published.collect())
+    batch.publish_feed_records(spark, sf_small, bus=bus, publish_id="monday")
+    assert rows() == want
+    # As if the job had been lost halfway: a part of the files, and no note that the publish finished.
+    os.rename(f"{bus}/_published/monday", f"{scratch}/note")
+    lost = glob.glob(f"{bus}/topic=post/publish_id=monday/*.parquet")
+    os.rename(lost[0], f"{scratch}/lost.parquet")
+    assert rows() != want
+    batch.publish_feed_records(spark, sf_small, bus=bus, publish_id="monday")
+    assert rows() == want
+    batch.publish_feed_records(spark, sf_small, bus=bus, publish_id="tuesday")
+    assert rows() == want + want
+
+
+def test_retried_tasks_deliver_once(scratch):
+    transport = FolderTransport(f"{scratch}/requests")
+    writer = RequestWriter(transport, 2, 1000, f"{scratch}/report/sent.json")
+    rows = pa.table({"topic": ["post", "user", "post", "post"], "data": [b"a", b"b", b"c", b"d"],
+                     "attributes": pa.array([[("user", "x")], None, [], None], pa.map_(pa.string(), pa.string()))})
+    writer.write(iter(rows.to_batches()))  # this attempt is lost after it has sent everything
+    kept = writer.write(iter(rows.to_batches()))
+    writer.commit([kept, None])
+    assert not glob.glob(f"{scratch}/requests/topic=*/*.json")
+    with open(f"{scratch}/report/sent.json") as lines:
+        sent = [json.loads(line) for line in lines]
+    assert {(r["topic"], r["messages"], r["payload_bytes"], r["requests"]) for r in sent} == {("post", 3, 3, 2), ("user", 1, 1, 1)}
+    for _ in range(2):  # delivering again changes nothing
+        transport.deliver(sent[0]["attempt"])
+        requests = [json.load(open(f)) for f in glob.glob(f"{scratch}/requests/topic=*/*.json")]
+        assert Counter(m["data"] for r in requests for m in r["messages"]) == Counter(base64.b64encode(d).decode() for d in (b"a", b"b", b"c", b"d"))
