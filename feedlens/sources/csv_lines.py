@@ -11,7 +11,7 @@ instead of failing the job or shifting columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.envelope import parse_int, parse_unsigned_long
@@ -30,15 +30,45 @@ BYTE_ORDER_MARK = "\ufeff"
 NULL_MARK = "\x00null\x00"
 
 
+def quoted_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of CSV files whose quoted fields may hold line feeds, one ``record`` each.
+
+    Files are read line by line, in as many pieces as their size asks for. A
+    line feed ends a record if an even number of quotes lies ahead of it in its
+    file. Quotes are counted per piece first; their running totals then tell
+    each piece whether it starts within a field. Most lines are whole records;
+    only the others are put together again.
+    """
+    value = F.col("value")
+    lines = spark.read.text(folder, lineSep="\n").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("place"),
+        ((F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))) % 2).alias("odd"))
+
+    def before(*order: str) -> Column:
+        return F.coalesce(F.sum("odd").over(Window.partitionBy(*order[:-1]).orderBy(order[-1]).rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))
+
+    pieces = lines.groupBy("file", "piece").agg(F.sum("odd").alias("odd")).select("file", "piece", before("file", "piece").alias("earlier"))
+    # Lines with an odd number of quotes open and close records in turn, so half their number ahead of a line names its record.
+    counted = lines.withColumn("here", before("file", "piece", "place")).join(pieces, ["file", "piece"]).withColumn(
+        "ahead", F.col("earlier") + F.col("here"))
+    whole = (F.col("ahead") % 2 == 0) & (F.col("odd") == 0)
+    parts = F.array_sort(F.collect_list(F.struct("piece", "place", "value")))
+    joined = counted.where(~whole).groupBy("file", F.expr("ahead div 2")).agg(
+        F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record"))
+    return counted.where(whole & (value != "")).select(value.alias("record")).union(joined.select("record"))
+
+
 def read_corpus_files(spark: SparkSession, folder: str) -> DataFrame:
     """The training corpus from headerless UTF-8 CSV files: ``label, id, date, query, user, text``.
 
     Inner quotes are doubled, records end in a line feed, and quoted fields may
-    hold line breaks. Values are taken as written. A file with such line breaks
-    is read by one task, so a large corpus should come in many files.
+    hold line breaks. Values are taken as written. Large files are read by many tasks.
     """
-    return spark.read.csv(folder, schema=CORPUS_SCHEMA, header=False, quote='"', escape='"', multiLine=True, lineSep="\n",
-                          nullValue=NULL_MARK, emptyValue="", encoding="UTF-8", mode="FAILFAST")
+    options = {"quote": '"', "escape": '"', "lineSep": "\n", "nullValue": NULL_MARK, "emptyValue": "", "mode": "FAILFAST"}
+    record = F.regexp_replace("record", "^" + BYTE_ORDER_MARK, "")
+    return quoted_records(spark, folder).select(F.from_csv(record, CORPUS_SCHEMA, options).alias("r")).select("r.*")
 
 
 def read_word_file(spark: SparkSession, path: str) -> DataFrame:
