@@ -1,11 +1,13 @@
-"""Who uses the feed: the published members' ages, and users' influence through direct messages."""
+"""Who uses the feed: members' ages, whether users stay, and their influence through direct messages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.envelope import author
 from feedlens.functions.timecols import utc_date
+from feedlens.operators.search import FEED_TOPICS
 from feedlens.plans.workspace import write_table
 
 
@@ -58,3 +60,25 @@ def rank_users(pairs: DataFrame, path: str, damping: float = 0.85, tolerance: fl
         change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
         ranks = ranks.drop("before")
     return ranks.select("user", "rank", "received", "senders")
+
+
+def user_retention(bus: DataFrame) -> DataFrame:
+    """Of the users who first published in a week, how many publish again in each later week.
+
+    Weeks start on Monday, UTC. Every week from a group's first to the last one
+    with any post or message has a row, 0 when nobody of the group was active.
+    """
+    rows = bus.where(F.col("topic").isin(list(FEED_TOPICS))).select(
+        author("topic", "attributes").alias("author"), F.trunc(utc_date("publish_time"), "week").alias("week"))
+    active = rows.where("author IS NOT NULL").groupBy("author").agg(F.collect_set("week").alias("weeks"))
+    since = F.transform("weeks", lambda week: (F.date_diff(week, F.array_min("weeks")) / 7).cast("int"))
+    counts = active.select(F.array_min("weeks").alias("first_week"), F.array_max("weeks").alias("last_week"),
+                           F.explode(since).alias("weeks_after"))
+    counts = counts.groupBy("first_week", "weeks_after").agg(F.count(F.lit(1)).alias("active"), F.max("last_week").alias("last_week"))
+    # From here on there is at most one row per pair of weeks.
+    groups = counts.groupBy("first_week").agg(F.max(F.when(F.col("weeks_after") == 0, F.col("active"))).alias("users"))
+    last = counts.agg(F.max("last_week").alias("last_week"))
+    grid = groups.join(F.broadcast(last)).select("first_week", "users", F.explode(F.sequence(
+        F.lit(0), (F.date_diff("last_week", "first_week") / 7).cast("int"))).alias("weeks_after"))
+    return grid.join(counts.drop("last_week"), ["first_week", "weeks_after"], "left").select(
+        "first_week", "weeks_after", "users", F.coalesce("active", F.lit(0).cast("long")).alias("active"))

@@ -175,6 +175,11 @@ def member_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience_ops.member_age_profile(directory, read_table(spark, tables_dir, "members"))
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the users who first published in a week publish again in each later week."""
+    return audience_ops.user_retention(read_bus(spark, tables_dir, spread_out=False))
+
+
 def rank_influential_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users ranked by the direct messages they get from users who are themselves much written to."""
     pairs = bus_ops.direct_message_pairs(read_bus(spark, tables_dir, spread_out=False))

@@ -23,20 +23,23 @@ ARCHIVE_SCHEMA = BUS_SCHEMA + ", topic_key STRING, publish_date DATE"
 # A stream that starts behind a long backlog takes it in batches of about this size.
 BATCH_BYTES = 16 << 30
 
+# A table in fewer pieces than this is spread over the cluster before text work.
+HANDFUL = 16
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+    """Spread a scan that arrives in a handful of partitions, fewer than the cluster has cores.
 
     A table stored as one large row group scans as a single task; text work on
-    it would then run on one core. Scans that are already split are left alone,
-    so this adds no shuffle to well-partitioned inputs.
+    it would then run on one core. Scans in more pieces than ``HANDFUL`` are left
+    alone however many cores there are, as moving a large table costs more.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, HANDFUL):
         return df.repartition(target)
     return df
 
