@@ -26,7 +26,9 @@ from feedlens.functions.envelope import (
 )
 from feedlens.functions.text import decode_utf8
 from feedlens.functions.timecols import seconds_between, utc_date
+from feedlens.operators.percentiles import exact_percentiles
 from feedlens.operators.search import FEED_TOPICS, feed_rows
+from feedlens.plans.workspace import write_table
 from feedlens.sources.tables import BUS_COLUMNS
 
 
@@ -246,3 +248,29 @@ def audit_subscriptions(bus: DataFrame, subscriptions: DataFrame, acks: DataFram
     return joined.select(
         "subscription", "topic", "messages", "acked", unacked_again.alias("unacked_redelivered"),
         (F.col("messages") - F.col("acked") - unacked_again).alias("unacked_not_redelivered"), "redelivered_after_ack")
+
+
+def ack_delays(bus: DataFrame, subscriptions: DataFrame, acks: DataFrame, path: str) -> DataFrame:
+    """Per subscription and UTC day of first delivery: messages, acknowledged ones and how long these took, in seconds.
+
+    A delay runs from a message's first delivery to its first acknowledgement.
+    As in ``audit_subscriptions``, only acknowledged messages are joined to
+    subscriptions. First deliveries and delays are written to ``path``.
+    """
+    firsts = write_table(bus.groupBy("topic", "message_id").agg(F.min("received_at").alias("received_at")), f"{path}/firsts")
+    firsts = firsts.withColumn("day", utc_date("received_at"))
+    followed = subscriptions.select("subscription", "topic")
+    delays = write_table(
+        acks.groupBy("subscription", "message_id").agg(F.min("acked_at").alias("acked_at"))
+        .join(followed, "subscription").join(firsts, ["topic", "message_id"])
+        .select("subscription", "day", (F.unix_micros("acked_at") - F.unix_micros("received_at")).alias("delay")),
+        f"{path}/delays")
+    keys = ["subscription", "day"]
+    acked = delays.groupBy(*keys).agg(F.count(F.lit(1)).alias("acked"), F.max("delay").alias("longest"))
+    messages = firsts.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("messages"))
+    joined = (followed.join(messages, "topic").join(acked, keys, "left")
+              .join(exact_percentiles(delays, keys, "delay", [50, 99]), keys, "left"))
+    return joined.select(
+        *keys, "messages", F.coalesce("acked", F.lit(0).cast("long")).alias("acked"),
+        *((F.col(c) / F.lit(1e6)).alias(name) for c, name in
+          [("p50", "median_seconds"), ("p99", "p99_seconds"), ("longest", "max_seconds")]))

@@ -132,6 +132,23 @@ def match_terms(tokens: DataFrame, search_terms: DataFrame) -> DataFrame:
     return pieces.join(terms, ["topic", "gram"]).where(F.col("token").contains(F.col("needle"))).drop("gram", "needle")
 
 
+def matching_rows(bus: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """Each bus row once for every saved term that lists its topic and matches its text; equal rows count once.
+
+    Returns term_id, topic, message_id, from_user, text and publish_time, and
+    ``content``, which is equal for rows that agree in all of these but the term.
+    Texts stay out of the search itself and are joined to its matches.
+    """
+    rows = bus.select("topic", "message_id", author("topic", "attributes").alias("from_user"),
+                      decode_utf8("data").alias("text"), "publish_time").where("text IS NOT NULL")
+    whole = F.to_json(F.struct("topic", "message_id", "from_user", "text", F.unix_micros("publish_time").alias("time")))
+    rows = rows.withColumn("content", F.sha2(whole, 256))
+    tokens = rows.select("topic", "content", F.explode(F.array_distinct(F.split(F.lower("text"), " ", -1))).alias("token"))
+    found = match_terms(tokens, search_terms).select("term_id", "content").distinct()
+    return found.join(rows.dropDuplicates(["content"]), "content").select(
+        "term_id", "content", "topic", "message_id", "from_user", "text", "publish_time")
+
+
 def _lower_tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), " ", -1), lambda t: t != "")
 

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.envelope import encode_messages, encode_posts, encode_users
+from feedlens.functions.envelope import POST, encode_messages, encode_posts, encode_users
 from feedlens.functions.text import whitespace_tokens
 from feedlens.functions.timecols import utc_date
 from feedlens.operators import audience as audience_ops
@@ -30,6 +30,7 @@ from feedlens.operators.sentiment import (
     evaluate_holdout as evaluate_holdout_op,
     find_mislabeled,
 )
+from feedlens.operators.themes import find_themes
 from feedlens.plans.workspace import read_checked, run_dir, work_root, write_checked, write_table
 from feedlens.sources.csv_lines import CORPUS_COLUMNS, check_csv_records, read_corpus_files, read_word_file
 from feedlens.sources.tables import read_bus, read_table, read_word_list, table_path, topic_key
@@ -169,6 +170,23 @@ def subscription_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFra
         read_table(spark, tables_dir, name) for name in ("subscriptions", "subscription_acks")))
 
 
+def subscription_ack_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each subscription takes to acknowledge its messages, per UTC day, to find slow subscribers."""
+    return bus_ops.ack_delays(read_bus(spark, tables_dir, spread_out=False), *(
+        read_table(spark, tables_dir, name) for name in ("subscriptions", "subscription_acks")),
+        path=run_dir(spark, "subscription_ack_delay"))
+
+
+def discover_post_themes(spark: SparkSession, tables_dir: str, themes: int = 20) -> DataFrame:
+    """What people post about: themes with their number of posts and typical words, largest first.
+
+    Each post's theme is written under the run's folder.
+    """
+    posts = bus_ops.decode_posts(bus_ops.dedupe_deliveries(read_bus(spark, tables_dir).where(F.col("topic") == POST)))
+    cleaned = corpus_ops.clean_posts(posts.withColumnRenamed("message_id", "post_id"), _stop_words(spark, tables_dir))
+    return find_themes(cleaned.select("post_id", "tokens"), run_dir(spark, "discover_post_themes"), themes)
+
+
 def member_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published users per age band and month of joining."""
     directory = bus_ops.latest_per_name(bus_ops.member_records(read_bus(spark, tables_dir)))

@@ -95,6 +95,14 @@ def stream_dedupe_deliveries(spark: SparkSession, tables_dir: str, out: str | No
     return jobs.deduped_table(spark, f"{out}/deduped")
 
 
+def stream_saved_searches(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every arriving post and message passed on to the saved searches it matches, for users to read."""
+    out = out or run_dir(spark, "stream_saved_searches")
+    jobs.pass_on_matches(bus_stream(spark, tables_dir), read_table(spark, tables_dir, "search_terms"),
+                         f"{out}/matches", f"{out}/checkpoint")
+    return jobs.passed_on_matches(spark, f"{out}/matches")
+
+
 def upsert_member_directory(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The member directory merged from the stream of published user records, latest record per name."""
     out = out or run_dir(spark, "upsert_member_directory")

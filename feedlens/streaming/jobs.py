@@ -24,7 +24,7 @@ from feedlens.functions.envelope import MESSAGE, POST
 from feedlens.functions.text import decode_utf8, word_occurrences
 from feedlens.functions.timecols import floor_to_seconds, utc_date
 from feedlens.operators.bus import dedupe_deliveries, latest_per_name, member_records
-from feedlens.operators.search import FEED_TOPICS
+from feedlens.operators.search import FEED_TOPICS, matching_rows
 from feedlens.operators.sentiment import SentimentModel
 from feedlens.sources.tables import BUS_COLUMNS, BUS_SCHEMA, topic_key
 from feedlens.streaming.results import LevelledResults, add_up, landed_results
@@ -33,6 +33,8 @@ from feedlens.streaming.results import LevelledResults, add_up, landed_results
 INTERVAL_SECONDS = 2
 
 RECEIVED_SCHEMA = "message_id BIGINT, topic STRING, data BINARY, attributes MAP<STRING,STRING>, publish_time TIMESTAMP"
+MATCH_SCHEMA = ("term_id BIGINT, content STRING, topic STRING, message_id BIGINT, from_user STRING, text STRING, "
+                "publish_time TIMESTAMP")
 MEMBER_SCHEMA = "name STRING, age INT, publish_time TIMESTAMP, message_id BIGINT"
 
 
@@ -206,25 +208,22 @@ def topic_minute_report(spark: SparkSession, partials: str) -> DataFrame:
 
 # Deduplicating and upserting.
 
-def dedupe_stream(stream: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Pass each published message on once: its earliest delivery, never re-emitted later.
+def pass_on_once(stream: DataFrame, rows: Callable[[DataFrame], DataFrame], keys: Sequence[str], schema: str,
+                 folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Land ``rows(batch)`` of each micro-batch, without those whose ``keys`` an earlier batch has landed.
 
-    Each micro-batch keeps the earliest delivery per (topic, message_id) and
-    drops keys already emitted by earlier batches. Emitted rows are stored by
-    publish date, and every delivery of a message shares its publish time, so
-    the check reads only the span of dates the batch touches.
+    Rows are stored by the UTC date of their ``publish_time``, on which rows with
+    equal keys agree, so the check reads only the dates that occur in the batch.
     """
     spark = stream.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = firsts = dedupe_deliveries(batch).withColumn("publish_date", utc_date("publish_time")).persist()
+        fresh = found = rows(batch).withColumn("publish_date", utc_date("publish_time")).persist()
         try:
             if batch_id:
-                first, last = firsts.agg(F.min("publish_date"), F.max("publish_date")).first()
-                seen = _emitted(spark, folder).where(
-                    (F.col("batch_id") < batch_id) & F.col("publish_date").between(F.lit(first), F.lit(last)))
-                keys = ["publish_date", "topic", "message_id"]
-                fresh = firsts.join(seen.select(*keys), keys, "left_anti")
+                dates = [r[0] for r in found.select("publish_date").distinct().collect()]
+                seen = _landed(spark, folder, schema).where((F.col("batch_id") < batch_id) & F.col("publish_date").isin(dates))
+                fresh = found.join(seen.select("publish_date", *keys), ["publish_date", *keys], "left_anti")
             (
                 fresh.withColumn("batch_id", F.lit(batch_id))
                 .write.mode("overwrite")
@@ -233,17 +232,33 @@ def dedupe_stream(stream: DataFrame, folder: str, checkpoint: str, every: str |
                 .parquet(folder)
             )
         finally:
-            firsts.unpersist()
+            found.unpersist()
 
     return run_until_caught_up(stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint), every=every)
 
 
-def _emitted(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(BUS_SCHEMA + ", publish_date DATE, batch_id BIGINT").parquet(folder)
+def _landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema + ", publish_date DATE, batch_id BIGINT").parquet(folder)
+
+
+def dedupe_stream(stream: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Pass each published message on once: its earliest delivery in the batch that brings it first."""
+    return pass_on_once(stream, dedupe_deliveries, ["topic", "message_id"], BUS_SCHEMA, folder, checkpoint, every)
 
 
 def deduped_table(spark: SparkSession, folder: str) -> DataFrame:
-    return _emitted(spark, folder).select(*BUS_COLUMNS)
+    return _landed(spark, folder, BUS_SCHEMA).select(*BUS_COLUMNS)
+
+
+def pass_on_matches(stream: DataFrame, search_terms: DataFrame, folder: str, checkpoint: str,
+                    every: str | None = None) -> StreamingQuery:
+    """Hand every arriving row to the saved searches it matches, once each however often it is delivered."""
+    return pass_on_once(stream, lambda batch: matching_rows(batch, search_terms), ["term_id", "content"], MATCH_SCHEMA,
+                        folder, checkpoint, every)
+
+
+def passed_on_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return _landed(spark, folder, MATCH_SCHEMA).select("term_id", "topic", "message_id", "from_user", "text", "publish_time")
 
 
 def upsert_members(stream: DataFrame, directory: str, checkpoint: str, every: str | None = None,

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import decode_utf8
 from feedlens.operators.audience import rank_users
+from feedlens.operators.percentiles import exact_percentiles
 from feedlens.operators.search import search_all_terms
 from feedlens.operators.sentiment import compare_preparations
+from feedlens.operators.themes import find_themes
 from feedlens.plans import batch, streams
 from tests.brute import decode, get, load, occurrences, parse_int
+from tests.test_sql_checks import SQL_DIR, duck_rows, normal
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -97,6 +100,31 @@ def test_delivery_audit(spark, tables, bus):
     assert {tuple(r[:2]): list(r[2:]) for r in batch.subscription_delivery_audit(spark, tables).collect()} == want
 
 
+def test_ack_delays(spark, tables):
+    sql = (SQL_DIR / "subscription_ack_delay.sql").read_text()
+    got = {tuple(map(normal, r)) for r in batch.subscription_ack_delay(spark, tables).collect()}
+    assert got == set(duck_rows(tables, sql)[1]) and got
+
+
+def test_percentiles_of_far_and_equal_values(spark):
+    groups = {"a": [-5, 0, 3, 1 << 40, (1 << 40) + 1], "b": [7] * 100 + [-(1 << 50)], "c": list(range(0, 1 << 24, 99_991)), "d": [4]}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v long")
+    got = {r.g: tuple(r[1:]) for r in exact_percentiles(rows, ["g"], "v", [1, 50, 99, 100]).collect()}
+    assert got == {g: tuple(sorted(values)[-(-len(values) * p // 100) - 1] for p in (1, 50, 99, 100)) for g, values in groups.items()}
+
+
+def test_themes_part_posts_by_their_words(spark, scratch):
+    # Made-up posts: three subjects without a common word, and posts without words.
+    subjects = ["goal match team", "rain wind cloud", "bread soup cake"]
+    rows = [(i, subjects[i % 3].split()[: 2 + i % 2]) for i in range(60)] + [(60, []), (61, None), (0, ["goal", "match"])]
+    found = find_themes(spark.createDataFrame(rows, "post_id long, tokens array<string>"), scratch, themes=3).collect()
+    assert sum(r.posts for r in found) == 61 and [r.theme for r in found] == [1, 2, 3]
+    assert {frozenset(r.words) for r in found} == {frozenset(s.split()) for s in subjects}
+    themes = {r.post_id: r.theme for r in spark.read.parquet(f"{scratch}/posts").collect()}
+    assert len(themes) == 60 and all(themes[i] == themes[i % 3] for i in themes)
+    assert find_themes(spark.createDataFrame([(1, [])], "post_id long, tokens array<string>"), f"{scratch}/none").count() == 0
+
+
 def test_age_profile(spark, tables, bus):
     latest, joined = {}, {}
     for r in bus:

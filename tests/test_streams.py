@@ -103,6 +103,21 @@ def test_stream_dedupe_equals_batch_dedupe(spark, tables):
     assert rows(streams.stream_dedupe_deliveries(spark, tables, out=out)) == streamed
 
 
+def test_saved_searches_get_each_match_once(spark, tables):
+    from tests.brute import decode, get, load, occurrences
+
+    want = set()
+    for term in load(tables, "search_terms"):
+        for r in load(tables, "bus_messages") if term["word"] else ():
+            if r["topic"] in (term["topics"] or []) and occurrences(decode(r["data"]), term["word"]):
+                user = get(r, {"post": "user", "message": "fromUser"}.get(r["topic"]))
+                want.add((term["term_id"], r["topic"], r["message_id"], user, decode(r["data"]), r["publish_time"].replace(tzinfo=None)))
+    out = run_dir(spark, "test-saved-searches")
+    for _ in range(2):
+        got = [tuple(r) for r in streams.stream_saved_searches(spark, tables, out=out).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
 def test_member_directory_keeps_latest_record(spark, tables):
     from tests.brute import decode, get, load, parse_int
 
@@ -148,6 +163,7 @@ def landed_in_slices(spark, data_root, tmp_path_factory):
 
 def test_streams_over_several_batches(spark, landed_in_slices, tmp_path):
     from feedlens.operators.bus import dedupe_deliveries, latest_per_name, member_records
+    from feedlens.operators.search import matching_rows
     from feedlens.sources.tables import BUS_SCHEMA, stream_folder
     from feedlens.streaming import jobs
     from feedlens.functions.text import decode_utf8, word_occurrences
@@ -162,6 +178,15 @@ def test_streams_over_several_batches(spark, landed_in_slices, tmp_path):
     assert spark.read.parquet(f"{out}/dedupe").select("batch_id").distinct().count() == 3
     assert rows(jobs.deduped_table(spark, f"{out}/dedupe")) == rows(dedupe_deliveries(bus))
 
+    terms = spark.createDataFrame([(1, "The", ["post", "message"]), (2, "zz", ["post"]), (3, "", ["post"])],
+                                  "term_id long, word string, topics array<string>")
+    jobs.pass_on_matches(stream(), terms, f"{out}/matches", f"{out}/matches-ck")
+    matches = matching_rows(bus, terms).drop("content")
+    assert rows(jobs.passed_on_matches(spark, f"{out}/matches")) == rows(matches)
+    # Batches without any match leave nothing behind that a later batch could trip over.
+    jobs.pass_on_matches(stream(), terms.where("term_id = 3"), f"{out}/no-matches", f"{out}/no-matches-ck")
+    assert jobs.passed_on_matches(spark, f"{out}/no-matches").count() == 0
+
     jobs.batch_search_counts(stream(), "the", ["post", "message"], f"{out}/batches", f"{out}/batches-ck")
     per_batch = sorted((r.batch_id, r.occurrences) for r in jobs.batch_search_report(spark, f"{out}/batches").collect())
     occ = word_occurrences(decode_utf8("data"), "the")
