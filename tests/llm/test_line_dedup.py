@@ -1,7 +1,10 @@
 import re
 from collections import defaultdict
 
-from feedlens.llm.line_dedup import LineRuns, drop_repeated_lines
+from pyspark.sql import functions as F
+
+from feedlens.llm.line_dedup import LineRuns, drop_repeated_lines, found_in
+from tests.llm.conftest import LONG_LINE
 
 
 def brute(rows, min_chars=40, min_docs=5):
@@ -38,10 +41,32 @@ def test_odd_documents(odd_docs, no_docs, scratch):
 
 
 def test_runs_hold_each_line_once_and_are_compacted(spark, scratch):
-    runs = LineRuns(scratch, runs_per_level=2)
     for newest in (9, 7, 5, 3, 1):
-        runs.add(spark.createDataFrame([(i, newest - i % 2) for i in range(newest, newest + 5)], "line long, doc long"))
+        runs = LineRuns(spark, scratch, runs_per_level=2)  # opened again each time
+        rows = [(bytes([i]), newest - i % 2) for i in range(newest, newest + 5)]
+        runs.add(spark.createDataFrame(rows, "line binary, doc long"))
     assert len(runs.levels) == 3 and all(len(level) < 2 for level in runs.levels)
-    keepers = dict(map(tuple, runs.all().collect()))
+    keepers = {r.line[0]: r.keeper for r in runs.all().collect()}
     assert runs.all().count() == len(keepers) == 13
     assert keepers[9] == 8 and keepers[8] == 7 and keepers[1] == 0
+
+
+def test_later_documents_lose_lines_known_from_earlier_ones(spark, scratch):
+    # Made-up documents: "old" repeats in the first delivery, "new" in the second, "rare" in neither.
+    old, new, rare = (f"{word} {LONG_LINE}" for word in ("old", "new", "rare"))
+
+    def deliver(ids, lines, name):
+        docs = spark.createDataFrame([(i, "\n".join([f"{i}", *lines])) for i in ids], "doc_id long, text string")
+        result = drop_repeated_lines(docs, f"{scratch}/{name}", runs=f"{scratch}/kept").select("doc.doc_id", "kept_text")
+        return {r.doc_id: r.kept_text.split("\n")[1:] for r in result.collect()}
+
+    assert deliver(range(5), [old], "a") == {0: [], 1: [], 2: [], 3: [], 4: [old]}
+    assert deliver([10], [old, new, rare], "b") == {10: [new, rare]}
+    assert deliver(range(20, 25), [new, old], "c") == {20: [], 21: [], 22: [], 23: [], 24: [new]}
+    assert deliver([4, 30], [old, new], "d") == {4: [old], 30: []}
+
+
+def test_binary_search_in_dropped_lines(spark):
+    for held in ([], [5], [1, 3], list(range(0, 130, 2))):
+        rows = spark.range(-1, 132).withColumn("held", F.array(*map(F.lit, held)).cast("array<bigint>"))
+        assert {r.id for r in rows.where(found_in(F.col("id"), F.col("held"))).collect()} == set(held)
