@@ -12,17 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.textcols import word_count
+from feedlens.llm.quality import RULES, text_measures
 from feedlens.plans.workspace import write_table
 
 ROWS_PER_BAND = 20_000
 
 
-def text_quality(text: Column) -> Column:
-    """Sampling weight from 1 to 4: texts with less markup (brackets, pipes, stars, ...) weigh more."""
-    text = F.coalesce(text, F.lit(""))
-    marks = F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>{}\[\]\\^~=_]+", ""))
-    return 4.0 / (1 + F.least(F.lit(3.0), 100 * marks / F.greatest(F.length(text), F.lit(1))))
+def sampling_weight() -> Column:
+    """From 4, for a text within the strictest cutoff of every quality rule, down to 1, for one beyond the laxest of any.
+
+    Reads the columns of ``quality.text_measures``.
+    """
+    exceeded = (sum((F.expr(score) > cut).cast("int") for cut in cuts) / len(cuts) for score, cuts in RULES.values())
+    return 4 - 3 * F.greatest(*exceeded)
 
 
 def source_targets(sizes: DataFrame, share: float, weights: tuple[int, ...], most_epochs: int) -> DataFrame:
@@ -65,8 +67,9 @@ def mix_sources(docs: DataFrame, path: str, carry: list[str] | None = None, shar
     """
     carried = F.struct(*(docs[c] for c in carry or docs.columns)).alias("doc")
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    stored = write_table(docs.select(carried, "source", word_count(F.col("text")).alias("size"),
-                                     (-F.log(draw) / text_quality(F.col("text"))).alias("key")), f"{path}/measured")
+    measured = docs.select(carried, "source", draw.alias("draw"), text_measures(F.coalesce("text", F.lit(""))).alias("m"))
+    stored = write_table(measured.select("doc", "source", "draw", "m.w.*", "m.l.*", "m.n_symbols").select(
+        "doc", "source", F.col("n_words").alias("size"), (-F.log("draw") / sampling_weight()).alias("key")), f"{path}/measured")
     # Keys are cut into bands, so that running sums are needed in one band of each source only.
     bands = max(1, -(-stored.count() // ROWS_PER_BAND))
     stored = stored.withColumn("band", F.floor((1 - F.exp(-F.col("key"))) * bands))

@@ -2,8 +2,10 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedlens.llm.mixing import mix_sources, source_targets
+from feedlens.llm.mixing import mix_sources, sampling_weight, source_targets
+from feedlens.llm.quality import text_measures
 
 
 def targets(sizes, share=1.5, weights=(5, 2, 1), most=2):
@@ -57,3 +59,13 @@ def test_excess_goes_to_other_sources(spark):
     rows = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long"), 1.5, (5, 2, 1), 2)
     expected = targets(sizes)
     assert {r.source: pytest.approx(r.target) for r in rows.collect()} == expected
+
+
+def test_poor_texts_are_drawn_less_often(spark):
+    clean = " ".join(f"word{i}" for i in range(60))
+    texts = {"clean": clean, "one rule, its strictest cutoff": clean + " #" * 10, "symbols": "#* " * 60, "repeated": "a b c " * 30, "empty": ""}
+    rows = spark.createDataFrame(list(texts.items()), "name string, text string").select("name", text_measures(F.col("text")).alias("m"))
+    weights = {r.name: r.weight for r in rows.select("name", "m.w.*", "m.l.*", "m.n_symbols").select(
+        "name", sampling_weight().alias("weight")).collect()}
+    assert weights["clean"] == weights["empty"] == 4 and weights["symbols"] == weights["repeated"] == 1
+    assert 1 < weights["one rule, its strictest cutoff"] < 4
