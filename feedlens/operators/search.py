@@ -21,6 +21,9 @@ from feedlens.functions.timecols import utc_date
 FEED_TOPICS = (POST, MESSAGE)
 ALL = "all"
 
+# Looking for so many words in a text takes less time than cutting it into groups of characters.
+FEW_WORDS = 1_000
+
 
 def feed_rows(bus: DataFrame, topics: Sequence[str] = FEED_TOPICS) -> DataFrame:
     """Bus rows whose topic is exactly one of ``topics``; the payload decoded to ``text``."""
@@ -107,29 +110,38 @@ def valid_terms(terms: DataFrame) -> DataFrame:
     return terms.where(F.col("word").isNotNull() & (F.col("word") != "")).select("term_id", "word", topics.alias("topics"))
 
 
-def character_groups(token: Column) -> Column:
-    """The distinct pieces of one to three characters in ``token``."""
-    def pieces(chars: Column) -> Column:
-        return F.flatten(F.transform(chars, lambda c, i: F.array(
-            c, F.concat(c, F.get(chars, i + 1)), F.concat(c, F.get(chars, i + 1), F.get(chars, i + 2)))))
+def character_groups(text: Column) -> Column:
+    """The distinct pieces of one to three characters in ``text``."""
+    # Each match takes one character and captures the piece that starts there.
+    return F.concat(*(F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))."), F.lit(1))) for n in (1, 2, 3)))
+
 
-    # The characters go through an array of one element, so that they are split once per token.
-    found = F.flatten(F.transform(F.array(F.split(token, "")), pieces))
-    return F.array_distinct(F.filter(found, lambda g: g.isNotNull()))
+def listed_words(search_terms: DataFrame) -> DataFrame:
+    """The lower-case ``needle`` of each valid term, once for every topic it lists."""
+    return valid_terms(search_terms).select("term_id", F.lower("word").alias("needle"), F.explode("topics").alias("topic"))
 
 
-def match_terms(tokens: DataFrame, search_terms: DataFrame) -> DataFrame:
-    """``tokens`` (``topic``, lower-case ``token``, ...) joined to every term listing the topic whose word it contains.
+def match_words(texts: DataFrame, column: str, search_terms: DataFrame) -> DataFrame:
+    """``texts`` (``topic``, lower-case ``column``, ...) joined to every word saved for the topic that one of its tokens contains.
 
-    Tokens meet words on the word's first three characters (all of a shorter
-    word), then the whole word is compared, so the work per token does not grow
-    with the number of terms. Each token and term pair comes once. Adds ``term_id``.
+    ``column`` may hold whole texts or single tokens: a word without a space lies
+    in a text if and only if it lies in one of its tokens, and no token contains
+    a space. Up to ``FEW_WORDS`` words are each looked for in every text. Of more
+    words, texts meet those whose first three characters (all of a shorter word)
+    they hold, so the work per text does not grow with the number of terms. Each
+    text and word pair comes once, however many terms save the word. Adds ``needle``.
     """
-    terms = valid_terms(search_terms).select(
-        "term_id", F.lower("word").alias("needle"), F.explode("topics").alias("topic"))
-    terms = terms.withColumn("gram", F.substring("needle", 1, 3))
-    pieces = tokens.withColumn("gram", F.explode(character_groups(F.col("token"))))
-    return pieces.join(terms, ["topic", "gram"]).where(F.col("token").contains(F.col("needle"))).drop("gram", "needle")
+    words = listed_words(search_terms).select("topic", "needle").where(~F.contains("needle", F.lit(" "))).distinct()
+    if words.limit(FEW_WORDS + 1).count() <= FEW_WORDS:
+        return texts.join(F.broadcast(words), "topic").where(F.contains(column, "needle"))
+    words = words.withColumn("gram", F.substring("needle", 1, 3))
+    pieces = texts.withColumn("gram", F.explode(character_groups(F.col(column))))
+    return pieces.join(words, ["topic", "gram"]).where(F.contains(column, "needle")).drop("gram")
+
+
+def match_terms(texts: DataFrame, column: str, search_terms: DataFrame) -> DataFrame:
+    """``texts`` joined to every term listing the topic whose word it contains, as in ``match_words``. Adds ``term_id``."""
+    return match_words(texts, column, search_terms).join(listed_words(search_terms), ["topic", "needle"]).drop("needle")
 
 
 def matching_rows(bus: DataFrame, search_terms: DataFrame) -> DataFrame:
@@ -137,15 +149,12 @@ def matching_rows(bus: DataFrame, search_terms: DataFrame) -> DataFrame:
 
     Returns term_id, topic, message_id, from_user, text and publish_time, and
     ``content``, which is equal for rows that agree in all of these but the term.
-    Texts stay out of the search itself and are joined to its matches.
     """
     rows = bus.select("topic", "message_id", author("topic", "attributes").alias("from_user"),
-                      decode_utf8("data").alias("text"), "publish_time").where("text IS NOT NULL")
+                      decode_utf8("data").alias("text"), "publish_time").where("text IS NOT NULL").distinct()
     whole = F.to_json(F.struct("topic", "message_id", "from_user", "text", F.unix_micros("publish_time").alias("time")))
-    rows = rows.withColumn("content", F.sha2(whole, 256))
-    tokens = rows.select("topic", "content", F.explode(F.array_distinct(F.split(F.lower("text"), " ", -1))).alias("token"))
-    found = match_terms(tokens, search_terms).select("term_id", "content").distinct()
-    return found.join(rows.dropDuplicates(["content"]), "content").select(
+    rows = rows.withColumn("content", F.sha2(whole, 256)).withColumn("lowered", F.lower("text"))
+    return match_terms(rows, "lowered", search_terms.distinct()).select(
         "term_id", "content", "topic", "message_id", "from_user", "text", "publish_time")
 
 
@@ -165,7 +174,7 @@ def search_all_terms(bus: DataFrame, search_terms: DataFrame) -> DataFrame:
     Terms with a null or empty word are skipped; a term with no topics reports
     only 'all' with 0. Repeated words count separately under their own term ids.
     """
-    counts = match_terms(token_counts(bus), search_terms).select("term_id", "topic", F.col("n").alias("occurrences"))
+    counts = match_terms(token_counts(bus), "token", search_terms).select("term_id", "topic", F.col("n").alias("occurrences"))
     labels = F.explode(F.concat("topics", F.array(F.lit(ALL)))).alias("topic")
     zeros = valid_terms(search_terms).select("term_id", labels, F.lit(0).cast("long").alias("occurrences"))
     return (
@@ -180,7 +189,7 @@ def search_term_trend(bus: DataFrame, search_terms: DataFrame) -> DataFrame:
     All terms share the days from the first to the last one on the bus.
     """
     day = utc_date("publish_time")
-    counts = match_terms(token_counts(bus, day.alias("day")), search_terms).select(
+    counts = match_terms(token_counts(bus, day.alias("day")), "token", search_terms).select(
         "term_id", "topic", "day", F.col("n").alias("occurrences"))
     span = bus.agg(F.min(day).alias("first"), F.max(day).alias("last")).where("first IS NOT NULL")  # one row
     days = span.select(F.explode(F.sequence("first", "last")).alias("day"))

@@ -218,9 +218,10 @@ def pass_on_once(stream: DataFrame, rows: Callable[[DataFrame], DataFrame], keys
     spark = stream.sparkSession
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        fresh = found = rows(batch).withColumn("publish_date", utc_date("publish_time")).persist()
+        fresh = found = rows(batch).withColumn("publish_date", utc_date("publish_time"))
         try:
             if batch_id:
+                found.persist()
                 dates = [r[0] for r in found.select("publish_date").distinct().collect()]
                 seen = _landed(spark, folder, schema).where((F.col("batch_id") < batch_id) & F.col("publish_date").isin(dates))
                 fresh = found.join(seen.select("publish_date", *keys), ["publish_date", *keys], "left_anti")

@@ -118,6 +118,24 @@ def test_saved_searches_get_each_match_once(spark, tables):
         assert len(got) == len(want) and set(got) == want
 
 
+@pytest.mark.parametrize("few", [0, 1_000])
+def test_texts_meet_saved_words_once_each(spark, monkeypatch, few):
+    from feedlens.operators import search
+
+    monkeypatch.setattr(search, "FEW_WORDS", few)
+    texts = ["the other\nthe", "a \U0001f600b", "no match", "", " été", "x" * 50 + "yz"]  # made up for this test
+    words = ["THE", "the", "e", "\U0001f600", "\U0001f600B", "r\nt", "h m", " ", "", None, "ÉTÉ", "xyz", "yz", "zz"]
+    posts = spark.createDataFrame([("post", t) for t in texts] + [("user", "the")], "topic string, text string")
+    terms = spark.createDataFrame([(i, w, ["post", "message", "post"]) for i, w in enumerate(words)],
+                                  "term_id long, word string, topics array<string>")
+    found = search.match_words(posts, "text", terms)
+    want = {(t, w.lower()) for t in texts for w in words if w and any(w.lower() in token for token in t.split(" "))}
+    assert sorted((r.text, r.needle) for r in found.collect()) == sorted(want)
+    # A few words are looked for in the texts as they are, without a row for every group of characters.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ("regexp_extract_all" in plan) == (few == 0)
+
+
 def test_member_directory_keeps_latest_record(spark, tables):
     from tests.brute import decode, get, load, parse_int
 
