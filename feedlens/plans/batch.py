@@ -472,11 +472,12 @@ def sentiment_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_term_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted sentiment of the published posts and messages that contain each saved search term."""
     messages = search_ops.feed_rows(bus_ops.dedupe_deliveries(read_bus(spark, tables_dir))).where("text IS NOT NULL")
-    tokens = saved_model(spark, tables_dir).predict(messages).select("topic", "message_id", "predicted_label", F.explode(
-        F.array_distinct(F.split(F.lower("text"), " ", -1))).alias("token"))
-    matches = search_ops.match_terms(tokens, "token", read_table(spark, tables_dir, "search_terms"))
-    once = matches.select("term_id", "topic", "message_id", "predicted_label").distinct()
-    return once.groupBy("term_id", "topic", "predicted_label").agg(F.count(F.lit(1)).alias("messages"))
+    scored = saved_model(spark, tables_dir).predict(messages).select("topic", "predicted_label", F.lower("text").alias("lowered"))
+    terms = read_table(spark, tables_dir, "search_terms").distinct()
+    counts = search_ops.match_words(scored, "lowered", terms).groupBy("topic", "needle", "predicted_label").agg(
+        F.count(F.lit(1)).alias("messages"))
+    return counts.join(search_ops.listed_words(terms), ["topic", "needle"]).select(
+        "term_id", "topic", "predicted_label", "messages")
 
 
 # Publishing.

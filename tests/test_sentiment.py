@@ -113,3 +113,9 @@ def test_stream_and_batch_scores_agree(spark, sf_small):
     from feedlens.functions.text import decode_utf8
     direct = model.predict(posts.select("message_id", decode_utf8("data").alias("text"))).collect()
     assert {r.message_id: (r.predicted_label, r.probability) for r in direct} == streamed
+
+
+def test_term_sentiment_counts_texts_whole(spark, sf_small):
+    plan = batch.search_term_sentiment(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    # Only the topics of saved terms become rows of their own, never the words of a text.
+    assert plan.count("Generate explode(") == plan.count("Generate explode(topics")
